@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import _col
+from tillroll.functions.text import _col, full_match
 
 # English month names, January first.
 MONTH_NAMES = (
@@ -70,7 +70,7 @@ def parse_date_form(c: Column | str, form: DateForm) -> Column:
     year = part(form.year).try_cast("int")
     month = _month_number(part(form.month)) if form.month_name else part(form.month).try_cast("int")
     day = part(form.day).try_cast("int")
-    fits = c.rlike(f"^(?:{form.pattern})\\z")
+    fits = full_match(c, form.pattern)
     return F.when(fits, make_date(year, month, day))
 
 
@@ -84,19 +84,19 @@ def parse_date_forms(c: Column | str, forms: Sequence[DateForm] = PAYMENT_DATE_F
     return F.coalesce(*[parse_date_form(c, f) for f in forms])
 
 
-CLOCK_TIME = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+# H:M:S with one- or two-digit parts, hour 0-23, minute and second 0-59.
+CLOCK_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 
 
 def parse_clock_time(c: Column | str) -> Column:
-    """``H:M:S`` with one- or two-digit parts in range, written back as ``HH:mm:ss``; else null."""
+    """``H:M:S`` with one- or two-digit parts in range, written back as ``HH:mm:ss``; else null.
+
+    The range check is part of the pattern, so each part is read once, only to pad it.
+    """
     c = _col(c)
-    anchored = f"^{CLOCK_TIME}$"
-    h = F.regexp_extract(c, anchored, 1).try_cast("int")
-    m = F.regexp_extract(c, anchored, 2).try_cast("int")
-    s = F.regexp_extract(c, anchored, 3).try_cast("int")
-    ok = c.rlike(f"^(?:{CLOCK_TIME})\\z") & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    text = F.format_string("%02d:%02d:%02d", h, m, s)
-    return F.when(ok, text)
+    parts = F.split(c, ":", 3)
+    padded = F.concat_ws(":", *[F.lpad(F.get(parts, i), 2, "0") for i in range(3)])
+    return F.when(full_match(c, CLOCK_TIME), padded)
 
 
 def clock_hour(time_text: Column | str) -> Column:

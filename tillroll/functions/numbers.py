@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import rules
@@ -42,13 +42,22 @@ def parse_price(c: Column | str, currency: str = "£") -> Column:
     return parse_rounded(strip_chars(c, currency), 2)
 
 
+def whole_in_range(n: Column | str, low: int, high: int) -> Column:
+    """A parsed number as an int when it is whole and within ``[low, high]``, else null.
+
+    ``n`` should be a column reference: it is read three times.
+    """
+    n = _col(n)
+    return F.when(n.between(low, high) & (n == F.floor(n)), n.cast("int"))
+
+
 def keep_whole_in_range(c: Column | str, low: int, high: int) -> Column:
     """Parses a plain decimal and keeps it as an int when whole and within ``[low, high]``.
 
-    ``7.0`` passes as 7, ``7.5`` does not.
+    ``7.0`` passes as 7, ``7.5`` does not. Jobs that parse many rows should stage
+    :func:`parse_number` as a column and apply :func:`whole_in_range` to it.
     """
-    n = parse_number(c)
-    return F.when(n.between(low, high) & (n == F.floor(n)), n.cast("int"))
+    return whole_in_range(parse_number(c), low, high)
 
 
 def truncate_to_long(c: Column | str) -> Column:
@@ -66,34 +75,38 @@ def weight_unit(raw: Column | str) -> Column:
     return remap_values(unit, rules.UNIT_FOLDS)
 
 
-def weight_quantity(raw: Column | str) -> Column:
-    """The amount of a free-text weight, multipacks multiplied out, rounded to 2 places.
+def with_weight_in_kg(df: DataFrame, raw: str = "weight", out: str = "weight",
+                      unit_out: str | None = "unit") -> DataFrame:
+    """Adds the kilograms of a free-text weight column (and its unit text).
+
+    The amount: lower-case ``x`` marks a multipack and becomes ``-``; white space, ASCII letters
+    and ``$`` are deleted; the first two ``-`` separated parts ``a`` and ``b`` (each rounded half
+    to even to 2 places) give ``a * b`` when ``b > 0``, else ``a``, rounded to 2 places. A
+    missing ``b`` counts as 0; a present part that is not a plain decimal makes the weight null.
+    The amount is divided by the unit's divisor (grams and millilitres by 1000, ounces by
+    35.274; any other unit counts as kilograms) and rounded half to even to 3 places.
 
-    Lower-case ``x`` marks a multipack; white space, ASCII letters and ``$`` are deleted; the
-    first two ``-`` separated parts ``a`` and ``b`` give ``a * b`` when ``b > 0``, else ``a``.
-    A missing ``b`` counts as 0. A present part that is not a plain decimal makes it null.
+    Each intermediate value is its own column, so no parsed value is evaluated twice.
     """
-    text = F.replace(_col(raw), F.lit("x"), F.lit("-"))
-    text = remove_pattern(text, r"(?U)\s+")
-    text = remove_pattern(text, r"[a-zA-Z$]+")
+    text = F.replace(F.col(raw), F.lit("x"), F.lit("-"))
+    text = remove_pattern(remove_pattern(text, r"(?U)\s+"), r"[a-zA-Z$]+")
     parts = F.split(text, "-", -1)
-    a_text = F.get(parts, 0)
-    b_text = F.get(parts, 1)
-    a = parse_rounded(a_text, 2)
-    b = F.coalesce(parse_rounded(b_text, 2), F.lit(0.0))
-    readable = a.isNotNull() & (b_text.isNull() | parse_number(b_text).isNotNull())
-    quantity = round_half_even(a * F.when(b > 0, b).otherwise(F.lit(1.0)), 2)
-    return F.when(readable, quantity)
-
-
-def weight_in_kg(raw: Column | str) -> Column:
-    """Free-text weight converted to kilograms and rounded half to even to 3 places."""
-    unit = weight_unit(raw)
-    quantity = weight_quantity(raw)
-    converted = quantity
+    staged = df.withColumns({"_unit": weight_unit(raw), "_a_text": F.get(parts, 0),
+                             "_b_text": F.get(parts, 1)})
+    staged = staged.withColumns({
+        "_a": parse_rounded("_a_text", 2),
+        "_b": parse_rounded("_b_text", 2),
+    })
+    readable = F.col("_a").isNotNull() & (F.col("_b_text").isNull() | F.col("_b").isNotNull())
+    factor = F.when(F.coalesce(F.col("_b"), F.lit(0.0)) > 0, F.col("_b")).otherwise(F.lit(1.0))
+    staged = staged.withColumn("_qty", F.when(readable, round_half_even(F.col("_a") * factor, 2)))
+    converted = F.col("_qty")
     for name, divisor in rules.UNIT_DIVISORS:
-        converted = F.when(unit == F.lit(name), quantity / F.lit(divisor)).otherwise(converted)
-    return round_half_even(converted, 3)
+        converted = F.when(F.col("_unit") == F.lit(name), F.col("_qty") / F.lit(divisor)).otherwise(converted)
+    staged = staged.withColumn(out, round_half_even(converted, 3))
+    if unit_out:
+        staged = staged.withColumn(unit_out, F.col("_unit"))
+    return staged.drop("_unit", "_a_text", "_b_text", "_a", "_b", "_qty")
 
 
 def within_smallint(c: Column | str) -> Column:

@@ -36,9 +36,16 @@ def bad_primary_keys(dim: DataFrame, key: str) -> DataFrame:
 
 
 def rows_with_valid_key(dim: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is non-null and carried by no other row; no winner is picked for repeats."""
-    unique = key_counts(dim, key).where(F.col(key).isNotNull() & (F.col("rows") == 1)).select(key)
-    return dim.join(unique, on=key, how="left_semi")
+    """Rows whose key is non-null and carried by no other row; no winner is picked for repeats.
+
+    One aggregation per key does it: a key seen once has exactly one row, whose values are the
+    group's only values. Partial aggregation keeps a repeated hot key cheap, and the dimension
+    is read once, with no join back.
+    """
+    others = [c for c in dim.columns if c != key]
+    grouped = dim.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.any_value(c).alias(c) for c in others])
+    return grouped.where(F.col("_rows") == 1).select(*dim.columns)
 
 
 def rows_with_bad_key(dim: DataFrame, key: str) -> DataFrame:

@@ -56,3 +56,26 @@ def previous_in_order(df: DataFrame, ts_col: str, id_col: str,
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in the given order; planned as a partial top-k, no full sort."""
     return df.orderBy(*order).limit(k)
+
+
+# Order values per bucket of :func:`running_max_before`; the order column is unique, so a bucket
+# never holds more rows than this.
+ORDER_BUCKET = 1 << 20
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                       bucket_width: int = ORDER_BUCKET) -> DataFrame:
+    """Adds ``out_col``: the greatest ``value_col`` of all rows earlier in ``order_col`` order.
+
+    The first row gets null. ``order_col`` must be a unique integer. Each range of
+    ``bucket_width`` order values is scanned by a window of its own; a one-row-per-range summary
+    carries the maximum of all earlier ranges.
+    """
+    staged = df.withColumn("_b", F.expr(f"`{order_col}` div {int(bucket_width)}"))
+    inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in", F.max(value_col).over(inside))
+    tops = staged.groupBy("_b").agg(F.max(value_col).alias("_top"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select("_b", F.max("_top").over(earlier).alias("_before"))
+    out = staged.join(tops, on="_b", how="inner")
+    return out.select(*df.columns, F.greatest("_in", "_before").alias(out_col))

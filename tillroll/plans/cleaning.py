@@ -60,11 +60,15 @@ def staged_users(legacy_users: DataFrame) -> DataFrame:
     return df.withColumn(REASON, reason).select(*legacy_users.columns, REASON)
 
 
+def kept_users(legacy_users: DataFrame) -> DataFrame:
+    """Surviving users with their source ``index`` (not yet renumbered)."""
+    return staged_users(legacy_users).where(F.col(REASON).isNull()).drop(REASON)
+
+
 def clean_users(legacy_users: DataFrame) -> DataFrame:
     """The users dimension: first row per e-mail, valid dates, repaired country, phone and
     address, renumbered ``0..n-1`` in source order. ``user_uuid`` is not checked."""
-    kept = staged_users(legacy_users).where(F.col(REASON).isNull()).drop(REASON)
-    return dense_row_index(kept, "index")
+    return dense_row_index(kept_users(legacy_users), "index")
 
 
 def rejected_users(legacy_users: DataFrame) -> DataFrame:
@@ -137,10 +141,14 @@ def staged_stores(landed: DataFrame, patched_index: int = 0) -> DataFrame:
         .withColumn(REASON, reason).select(*STORE_COLUMNS, REASON)
 
 
+def kept_stores(landed: DataFrame) -> DataFrame:
+    """Surviving store rows with their store number as ``index`` (not yet renumbered)."""
+    return _kept_and_losers(staged_stores(landed), "index")[0]
+
+
 def clean_stores(landed: DataFrame) -> DataFrame:
     """The store dimension from landed store rows, in store-number order, renumbered."""
-    kept, _ = _kept_and_losers(staged_stores(landed), "index")
-    return dense_row_index(kept, "index")
+    return dense_row_index(kept_stores(landed), "index")
 
 
 def rejected_stores(responses: DataFrame) -> DataFrame:
@@ -164,19 +172,19 @@ PRODUCT_COLUMNS = ("row_label", "product_name", "product_price", "weight", "cate
 
 def convert_weights(product_sheet: DataFrame) -> DataFrame:
     """Each product's free-text weight in kilograms, with the unit text it carried."""
-    return product_sheet.select("row_label",
-                                numbers.weight_in_kg("weight").alias("weight"),
-                                numbers.weight_unit("weight").alias("unit"))
+    converted = numbers.with_weight_in_kg(product_sheet.select("row_label", "weight"))
+    return converted.select("row_label", "weight", "unit")
 
 
 def staged_products(product_sheet: DataFrame) -> DataFrame:
     """Products with cleaned values; ``_reason`` is ``missing_code``."""
     removed = text.remap_values(text.keep_allowed("removed", rules.AVAILABILITY), rules.AVAILABILITY_FIX)
-    df = product_sheet.select(
+    weighed = numbers.with_weight_in_kg(product_sheet, unit_out=None)
+    df = weighed.select(
         "row_label",
         "product_name",
         numbers.parse_price("product_price").alias("product_price"),
-        numbers.weight_in_kg("weight").alias("weight"),
+        "weight",
         text.keep_allowed("category", rules.CATEGORIES).alias("category"),
         text.keep_matching("EAN", rules.EAN_PATTERN).alias("ean"),
         dates.parse_ymd("date_added").alias("date_added"),
@@ -187,11 +195,15 @@ def staged_products(product_sheet: DataFrame) -> DataFrame:
     return df.withColumn(REASON, F.when(F.col("product_code").isNull(), F.lit("missing_code")))
 
 
+def kept_products(product_sheet: DataFrame) -> DataFrame:
+    """Surviving products with their ``row_label`` as ``index`` (not yet renumbered)."""
+    kept = _kept_and_losers(staged_products(product_sheet), "row_label")[0]
+    return kept.withColumnRenamed("row_label", "index")
+
+
 def clean_products(product_sheet: DataFrame) -> DataFrame:
     """The products dimension: weights in kilograms, validated values, renumbered."""
-    kept, _ = _kept_and_losers(staged_products(product_sheet), "row_label")
-    out = dense_row_index(kept, "row_label", out_col="index")
-    return out
+    return dense_row_index(kept_products(product_sheet), "index")
 
 
 def rejected_products(product_sheet: DataFrame) -> DataFrame:
@@ -223,25 +235,32 @@ TIME_COLUMNS = ("row_label", "timestamp", "month", "year", "day", "time_period",
 def staged_date_times(order_times: DataFrame) -> DataFrame:
     """Sale-time records with cleaned values; ``_reason`` is ``missing_uuid``."""
 
-    def nn(name: str) -> Column:
-        return text.null_tokens(name, rules.NULL_TOKENS)
-
-    df = order_times.select(
+    untokened = order_times.select(
+        "row_label", *[text.null_tokens(c, rules.NULL_TOKENS).alias(c) for c in TIME_COLUMNS[1:]])
+    parsed = untokened.select(
+        "row_label", "timestamp", "time_period", "date_uuid",
+        *[numbers.parse_number(c).alias(c) for c in ("month", "year", "day")])
+    df = parsed.select(
         "row_label",
-        dates.parse_clock_time(nn("timestamp")).alias("timestamp"),
-        numbers.keep_whole_in_range(nn("month"), *rules.MONTH_RANGE).alias("month"),
-        numbers.keep_whole_in_range(nn("year"), *rules.YEAR_RANGE).alias("year"),
-        numbers.keep_whole_in_range(nn("day"), *rules.DAY_RANGE).alias("day"),
-        text.keep_allowed(nn("time_period"), rules.TIME_PERIODS).alias("time_period"),
-        text.keep_matching(nn("date_uuid"), rules.UUID_PATTERN).alias("date_uuid"),
+        dates.parse_clock_time("timestamp").alias("timestamp"),
+        numbers.whole_in_range("month", *rules.MONTH_RANGE).alias("month"),
+        numbers.whole_in_range("year", *rules.YEAR_RANGE).alias("year"),
+        numbers.whole_in_range("day", *rules.DAY_RANGE).alias("day"),
+        text.keep_allowed("time_period", rules.TIME_PERIODS).alias("time_period"),
+        text.keep_matching("date_uuid", rules.UUID_PATTERN).alias("date_uuid"),
     )
     return df.withColumn(REASON, F.when(F.col("date_uuid").isNull(), F.lit("missing_uuid")))
 
 
+def kept_date_times(order_times: DataFrame) -> DataFrame:
+    """Surviving sale-time rows with their ``row_label`` as ``index`` (not yet renumbered)."""
+    kept = _kept_and_losers(staged_date_times(order_times), "row_label")[0]
+    return kept.withColumnRenamed("row_label", "index")
+
+
 def clean_date_times(order_times: DataFrame) -> DataFrame:
     """The date-time dimension: valid clock times and date parts, renumbered in source order."""
-    kept, _ = _kept_and_losers(staged_date_times(order_times), "row_label")
-    return dense_row_index(kept, "row_label", out_col="index")
+    return dense_row_index(kept_date_times(order_times), "index")
 
 
 def rejected_date_times(order_times: DataFrame) -> DataFrame:
@@ -258,13 +277,33 @@ def rejected_date_times(order_times: DataFrame) -> DataFrame:
 
 @dataclass
 class Cleaned:
-    """The cleaned tables of one set of raw sources, built lazily and shared by later jobs."""
+    """The cleaned tables of one set of raw sources, built lazily and shared by later jobs.
+
+    The ``kept_*`` tables hold the same rows as the cleaned tables with their source ordinal
+    still in ``index``; jobs that never read ``index`` use them and skip the renumbering.
+    """
 
     raw: RawSources
 
+    @cached_property
+    def kept_users(self) -> DataFrame:
+        return kept_users(self.raw.legacy_users)
+
+    @cached_property
+    def kept_stores(self) -> DataFrame:
+        return kept_stores(self.landed_stores)
+
+    @cached_property
+    def kept_products(self) -> DataFrame:
+        return kept_products(self.raw.product_sheet)
+
+    @cached_property
+    def kept_date_times(self) -> DataFrame:
+        return kept_date_times(self.raw.order_times)
+
     @cached_property
     def users(self) -> DataFrame:
-        return clean_users(self.raw.legacy_users)
+        return dense_row_index(self.kept_users, "index")
 
     @cached_property
     def card_rows(self) -> DataFrame:
@@ -280,11 +319,11 @@ class Cleaned:
 
     @cached_property
     def stores(self) -> DataFrame:
-        return clean_stores(self.landed_stores)
+        return dense_row_index(self.kept_stores, "index")
 
     @cached_property
     def products(self) -> DataFrame:
-        return clean_products(self.raw.product_sheet)
+        return dense_row_index(self.kept_products, "index")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -292,7 +331,7 @@ class Cleaned:
 
     @cached_property
     def date_times(self) -> DataFrame:
-        return clean_date_times(self.raw.order_times)
+        return dense_row_index(self.kept_date_times, "index")
 
     def rejected(self) -> DataFrame:
         """Every source row a cleaning job leaves out, with the first rule that removed it."""

@@ -1,16 +1,22 @@
 """Jobs over a folder of raw source tables: each takes ``(spark, source_dir)``.
 
 Reports read the star an uninterrupted warehouse build would publish, derived lazily from the
-raw sources so that Catalyst reads only the columns and tables a report needs.
+raw sources, so that Catalyst reads only the tables and columns a report needs. Jobs that write
+(landing, the warehouse build, the report run) keep their tables under the shared working folder
+named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import cleaning, reports
-from tillroll.plans.cleaning import Cleaned
-from tillroll.plans.warehouse import Star
+from tillroll.plans import analytics, quality, reports
+from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights
+from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform
+from tillroll.session import job_folder
+from tillroll.sources import documents, sinks, store_api
 from tillroll.sources.raw import RawSources
 
 
@@ -19,36 +25,258 @@ def _cleaned(spark: SparkSession, source_dir: str) -> Cleaned:
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.derive(_cleaned(spark, source_dir))
+    return Star.derive(_cleaned(spark, source_dir), with_index=False)
 
 
-def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).users
+def source_key(source_dir: str) -> str:
+    """A short stable name for a source folder, used to keep its jobs' tables apart."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
-def clean_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).date_times
+# ---------------------------------------------------------------- landing and cleaning
 
+def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = job_folder(spark, "raw", source_key(source_dir))
+    return quality.land_raw_sources(spark, RawSources(spark, source_dir), root)
 
-def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).products
 
+def extract_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return documents.extract_card_rows(RawSources(spark, source_dir).card_pages)
 
-def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).stores
+
+def ingest_store_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_api.land_store_rows(RawSources(spark, source_dir).store_responses)
+
+
+def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cleaned(spark, source_dir).users
 
 
 def clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleaned(spark, source_dir).cards
 
 
+def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cleaned(spark, source_dir).stores
+
+
+def convert_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _convert_weights(RawSources(spark, source_dir).product_sheet)
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cleaned(spark, source_dir).products
+
+
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cleaned(spark, source_dir).orders
 
 
+def clean_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cleaned(spark, source_dir).date_times
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_rejected_rows(_cleaned(spark, source_dir))
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cleaning_audit(_cleaned(spark, source_dir))
+
+
+def conform_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _conform(_cleaned(spark, source_dir).products)
+
+
+def conform_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conform_type_violations(_cleaned(spark, source_dir))
+
+
+# ---------------------------------------------------------------- keys and the warehouse
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_cleaned(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_cleaned(spark, source_dir))
+
+
+def backfill_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.backfill_dimensions(_cleaned(spark, source_dir))
+
+
+def dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dimension_coverage(_cleaned(spark, source_dir))
+
+
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the warehouse built from ``source_dir`` is published."""
+    return job_folder(spark, "warehouse", source_key(source_dir))
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build(spark, RawSources(spark, source_dir), warehouse_root(spark, source_dir))
+
+
+def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the build under a build id fixed by the sources, so a rerun resumes the last one."""
+    root = warehouse_root(spark, source_dir)
+    return _build(spark, RawSources(spark, source_dir), root, build_id="resumable-" + source_key(source_dir))
+
+
+# ---------------------------------------------------------------- the nine questions
+
+REPORTS = {
+    "stores_by_country": reports.stores_by_country,
+    "top_localities": reports.top_localities,
+    "sales_by_month": reports.sales_by_month,
+    "sales_by_channel": reports.sales_by_channel,
+    "sales_by_store_type": reports.sales_by_store_type,
+    "top_year_months": reports.top_year_months,
+    "staff_by_country": reports.staff_by_country,
+    "country_store_type_sales": reports.country_store_type_sales,
+    "sale_velocity": reports.sale_velocity,
+}
+
+
+def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse, answers the nine questions from it and writes each answer."""
+    root = warehouse_root(spark, source_dir)
+    build = _build(spark, RawSources(spark, source_dir), root)
+    build.collect()
+    star = Star.read(spark, root)
+    manifest = sinks.latest_manifest(spark, root)
+    build_id = manifest.select("build_id").first()["build_id"]
+    rows = []
+    for name, report in REPORTS.items():
+        path = f"{root}/_reports/build={build_id}/{name}"
+        sinks.replace_table(report(star), path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "report STRING, path STRING, rows BIGINT")
+
+
+def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stores_by_country(_star(spark, source_dir))
+
+
+def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_localities(_star(spark, source_dir))
+
+
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_month(_star(spark, source_dir))
 
 
+def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_channel(_star(spark, source_dir))
+
+
+def sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_store_type(_star(spark, source_dir))
+
+
+def top_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_year_months(_star(spark, source_dir))
+
+
+def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.staff_by_country(_star(spark, source_dir))
+
+
+def country_store_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.country_store_type_sales(_star(spark, source_dir))
+
+
 def sale_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sale_velocity(_star(spark, source_dir))
+
+
+# ---------------------------------------------------------------- further analytics
+
+def _star_report(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_star(spark, source_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+sales_by_store = _star_report(analytics.sales_by_store)
+sales_by_category = _star_report(analytics.sales_by_category)
+top_products_by_revenue = _star_report(analytics.top_products_by_revenue)
+country_monthly_sales = _star_report(analytics.country_monthly_sales)
+sales_by_time_period = _star_report(analytics.sales_by_time_period)
+channel_share_by_month = _star_report(analytics.channel_share_by_month)
+sales_per_staff = _star_report(analytics.sales_per_staff)
+sales_by_card_provider = _star_report(analytics.sales_by_card_provider)
+units_by_weight_class = _star_report(analytics.units_by_weight_class)
+sales_rollup_country_type_year = _star_report(analytics.sales_rollup_country_type_year)
+sale_timestamps = _star_report(analytics.sale_timestamps)
+sale_gaps = _star_report(analytics.sale_gaps)
+daily_sales = _star_report(analytics.daily_sales)
+rolling_28_day_store_sales = _star_report(analytics.rolling_28_day_store_sales)
+month_over_month_growth = _star_report(analytics.month_over_month_growth)
+year_over_year_growth = _star_report(analytics.year_over_year_growth)
+cumulative_sales_by_year = _star_report(analytics.cumulative_sales_by_year)
+hourly_sales_profile = _star_report(analytics.hourly_sales_profile)
+weekday_sales = _star_report(analytics.weekday_sales)
+expired_cards_used = _star_report(analytics.expired_cards_used)
+user_lifetime_sales = _star_report(analytics.user_lifetime_sales)
+first_and_last_purchase_per_user = _star_report(analytics.first_and_last_purchase_per_user)
+user_purchase_gaps = _star_report(analytics.user_purchase_gaps)
+cohort_retention = _star_report(analytics.cohort_retention)
+store_rank_within_country = _star_report(analytics.store_rank_within_country)
+top_product_per_category = _star_report(analytics.top_product_per_category)
+sales_pivot_store_type_by_year = _star_report(analytics.sales_pivot_store_type_by_year)
+sales_by_locality = _star_report(analytics.sales_by_locality)
+average_quantity_by_store_type = _star_report(analytics.average_quantity_by_store_type)
+
+
+def late_sale_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_sale_records(_cleaned(spark, source_dir).date_times)
+
+
+def users_by_join_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.users_by_join_month(_cleaned(spark, source_dir).kept_users)
+
+
+def users_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cleaned(spark, source_dir)
+    return analytics.users_by_country(c.kept_users, c.orders)
+
+
+def inactive_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cleaned(spark, source_dir)
+    return analytics.inactive_users(c.users, c.orders)
+
+
+def unused_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cleaned(spark, source_dir)
+    return analytics.unused_cards(c.cards, c.orders)
+
+
+def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.duplicate_user_emails(RawSources(spark, source_dir).legacy_users)
+
+
+def category_price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_price_stats(_conform(_cleaned(spark, source_dir).kept_products))
+
+
+def removed_products_still_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cleaned(spark, source_dir)
+    return analytics.removed_products_still_sold(_conform(c.products), c.orders)
+
+
+def conflicting_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.conflicting_product_codes(_cleaned(spark, source_dir).products)
+
+
+def store_openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.store_openings_by_year(_cleaned(spark, source_dir).kept_stores)
+
+
+def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cleaned(spark, source_dir)
+    return analytics.stores_without_sales(c.stores, c.orders)

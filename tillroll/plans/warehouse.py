@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,58 +75,99 @@ def cleaned_dimensions(cleaned: Cleaned) -> dict[str, DataFrame]:
     }
 
 
-@dataclass
 class Star:
     """The fact table and five dimensions.
 
-    ``lookups`` may hold a dimension without its stubs: a stub carries nothing but its key, so a
-    left lookup by key gives the same row attributes (all null) whether or not the stub is there,
-    and the stub derivation can be skipped for lookups.
+    Dimensions are built on first use, so a report pays only for the tables it reads.
+    ``lookup`` may return a dimension without its stubs: a stub carries nothing but its key, so
+    a left lookup by key gives the same row attributes (all null) whether or not the stub is
+    there, and the stub derivation can be skipped for lookups.
     """
 
-    orders: DataFrame
-    dims: dict[str, DataFrame]
-    lookups: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, orders: DataFrame, dims: dict[str, Callable[[], DataFrame]],
+                 lookups: dict[str, Callable[[], DataFrame]] | None = None):
+        self.orders = orders
+        self._dims = dims
+        self._lookups = lookups or {}
+        self._cache: dict[tuple[str, str], DataFrame] = {}
+
+    def _get(self, kind: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if (kind, name) not in self._cache:
+            self._cache[(kind, name)] = make()
+        return self._cache[(kind, name)]
 
     def dim(self, name: str) -> DataFrame:
         """A published dimension, stubs included."""
-        return self.dims[name]
+        return self._get("dim", name, self._dims[name])
 
     def lookup(self, name: str) -> DataFrame:
         """A dimension for left lookups by key."""
-        return self.lookups.get(name, self.dims[name])
+        if name in self._lookups:
+            return self._get("lookup", name, self._lookups[name])
+        return self.dim(name)
 
     def table(self, name: str) -> DataFrame:
-        return self.orders if name == FACT else self.dims[name]
+        return self.orders if name == FACT else self.dim(name)
 
     @classmethod
-    def derive(cls, cleaned: Cleaned) -> "Star":
-        """The star an uninterrupted build would publish, as lazy DataFrames."""
+    def derive(cls, cleaned: Cleaned, with_index: bool = True) -> "Star":
+        """The star an uninterrupted build would publish, as lazy DataFrames.
+
+        Without ``with_index`` the dimensions lack their ``index`` column, which saves the
+        renumbering for jobs that never read it.
+        """
         orders = cleaned.orders
-        valid = {name: rows_with_valid_key(df, DIMENSION_KEYS[name])
-                 for name, df in cleaned_dimensions(cleaned).items()}
-        dims = {}
-        for fk in FOREIGN_KEYS:
-            dim = valid[fk.dimension]
-            dims[fk.dimension] = dim.unionByName(stub_rows(orders, fk.fact_column, dim, fk.dimension_key))
-        return cls(orders=orders, dims=dims, lookups=valid)
+        if with_index:
+            sources = {
+                "dim_users": lambda: cleaned.users,
+                "dim_card_details": lambda: cleaned.cards,
+                "dim_store_details": lambda: cleaned.stores,
+                "dim_products": lambda: conform_products(cleaned.products),
+                "dim_date_times": lambda: cleaned.date_times,
+            }
+        else:
+            sources = {
+                "dim_users": lambda: cleaned.kept_users.drop("index"),
+                "dim_card_details": lambda: cleaned.cards,
+                "dim_store_details": lambda: cleaned.kept_stores.drop("index"),
+                "dim_products": lambda: conform_products(cleaned.kept_products).drop("index"),
+                "dim_date_times": lambda: cleaned.kept_date_times.drop("index"),
+            }
+        star: Star
+
+        def valid(name: str) -> Callable[[], DataFrame]:
+            return lambda: rows_with_valid_key(sources[name](), DIMENSION_KEYS[name])
+
+        def published(fk: ForeignKey) -> Callable[[], DataFrame]:
+            def make() -> DataFrame:
+                dim = star.lookup(fk.dimension)
+                return dim.unionByName(stub_rows(orders, fk.fact_column, dim, fk.dimension_key))
+            return make
+
+        star = cls(orders=orders, dims={fk.dimension: published(fk) for fk in FOREIGN_KEYS},
+                   lookups={name: valid(name) for name in sources})
+        return star
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str) -> "Star":
-        return cls.derive(Cleaned(RawSources(spark, source_dir)))
+    def from_sources(cls, spark: SparkSession, source_dir: str, with_index: bool = True) -> "Star":
+        return cls.derive(Cleaned(RawSources(spark, source_dir)), with_index=with_index)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Star":
         """The newest published build under ``root``."""
         paths = sinks.published_paths(spark, root)
-        tables = {name: spark.read.parquet(paths[name]) for name in STAR_TABLES}
-        return cls(orders=tables[FACT], dims={n: tables[n] for n in DIMENSION_KEYS})
+
+        def reader(name: str) -> Callable[[], DataFrame]:
+            return lambda: spark.read.parquet(paths[name])
+
+        return cls(orders=spark.read.parquet(paths[FACT]),
+                   dims={name: reader(name) for name in DIMENSION_KEYS})
 
     def register_views(self) -> None:
         """Registers the six tables as temporary views under their star schema names."""
         self.orders.createOrReplaceTempView(FACT)
-        for name, df in self.dims.items():
-            df.createOrReplaceTempView(name)
+        for name in DIMENSION_KEYS:
+            self.dim(name).createOrReplaceTempView(name)
 
 
 # ---------------------------------------------------------------- key checks
