@@ -18,6 +18,9 @@ from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_pr
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
 from tillroll.sources.raw import RawSources
+from tillroll.sources.schemas import ORDER_ROWS, STORE_RESPONSES
+from tillroll.streaming import jobs as streams
+from tillroll.streaming.tables import read_stream
 
 
 def _cleaned(spark: SparkSession, source_dir: str) -> Cleaned:
@@ -280,3 +283,50 @@ def store_openings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cleaned(spark, source_dir)
     return analytics.stores_without_sales(c.stores, c.orders)
+
+
+# ---------------------------------------------------------------- streams
+
+# Version of the stream jobs' state layout; a new layout starts from fresh folders.
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return job_folder(spark, "streams", STREAM_STATE_VERSION, source_key(source_dir), name)
+
+
+def stream_orders_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "orders_to_fact")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    return streams.run_orders_to_fact(spark, rows, f"{folder}/orders_table", f"{folder}/checkpoint")
+
+
+def stream_sales_by_store_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "sales_by_store_hour")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    return streams.run_sales_by_store_hour(spark, rows, _star(spark, source_dir), folder, f"{folder}/checkpoint")
+
+
+def stream_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "channel_totals")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    return streams.run_channel_totals(spark, rows, _star(spark, source_dir), folder, f"{folder}/checkpoint")
+
+
+def stream_orphan_key_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "orphan_key_alerts")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    dims = quality.key_columns(_cleaned(spark, source_dir))
+    return streams.run_orphan_key_alerts(spark, rows, dims, folder, f"{folder}/checkpoint")
+
+
+def stream_store_responses_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "store_responses_upsert")
+    responses = read_stream(spark, source_dir, "store_responses", STORE_RESPONSES)
+    return streams.run_store_responses_upsert(spark, responses, folder, f"{folder}/checkpoint")
+
+
+def stream_user_sale_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, source_dir, "user_sale_sessions")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    return streams.run_user_sale_sessions(spark, rows, _star(spark, source_dir), folder, f"{folder}/checkpoint")

@@ -599,7 +599,38 @@ UNION ALL SELECT 'order_times', (SELECT count(*) FROM order_times), (SELECT coun
 UNION ALL SELECT 'order_rows', (SELECT count(*) FROM order_rows), (SELECT count(*) FROM clean_orders)""").replace(
     "SELECT 'legacy_users' AS source", "SELECT source, rows_in, rows_out, rows_in - rows_out AS rows_dropped FROM (\nSELECT 'legacy_users' AS source", 1) + ")"
 
+STREAM_SALES_BY_STORE_HOUR_SQL = _with(f"""
+SELECT store_code, date_trunc('hour', sale_ts) AS hour_start, count(*) AS order_rows,
+       CAST(sum(product_quantity) AS BIGINT) AS units, {_SALES_F} AS total_sales
+FROM dated GROUP BY store_code, hour_start""")
+
+STREAM_ORPHAN_KEY_ALERTS_SQL = _with((_KEY_DIMS + """
+SELECT fact_column, key_value, min(level_0) AS first_level_0, count(*) AS fact_rows FROM (
+  SELECT fact_column, table_name, key_value, level_0 FROM (
+    SELECT 'date_uuid' AS fact_column, 'dim_date_times' AS table_name, date_uuid AS key_value, level_0 FROM clean_orders
+    UNION ALL SELECT 'user_uuid', 'dim_users', user_uuid, level_0 FROM clean_orders
+    UNION ALL SELECT 'card_number', 'dim_card_details', card_number, level_0 FROM clean_orders
+    UNION ALL SELECT 'store_code', 'dim_store_details', store_code, level_0 FROM clean_orders
+    UNION ALL SELECT 'product_code', 'dim_products', product_code, level_0 FROM clean_orders)) f
+WHERE key_value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM kd WHERE kd.table_name = f.table_name AND kd.key_value = f.key_value)
+GROUP BY fact_column, key_value"""))
+
+STREAM_USER_SALE_SESSIONS_SQL = _with(f"""
+, r AS (SELECT user_uuid, sale_ts, product_price, product_quantity,
+               lag(sale_ts) OVER (PARTITION BY user_uuid ORDER BY sale_ts) AS prev FROM dated WHERE user_uuid IS NOT NULL),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch(sale_ts) - epoch(prev) > 1800 THEN 1 ELSE 0 END AS is_new FROM r),
+s AS (SELECT *, sum(is_new) OVER (PARTITION BY user_uuid ORDER BY sale_ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT user_uuid, min(sale_ts) AS session_start, max(sale_ts) AS session_end, count(*) AS order_rows,
+       {_SALES_F} AS total_sales
+FROM s GROUP BY user_uuid, sid""")
+
 ORACLE_SQL: dict[str, str] = {
+    "stream_orders_to_fact": CLEAN_ORDERS_SQL,
+    "stream_sales_by_store_hour": STREAM_SALES_BY_STORE_HOUR_SQL,
+    "stream_channel_totals": SALES_BY_CHANNEL_SQL,
+    "stream_orphan_key_alerts": STREAM_ORPHAN_KEY_ALERTS_SQL,
+    "stream_store_responses_upsert": INGEST_STORE_RESPONSES_SQL,
+    "stream_user_sale_sessions": STREAM_USER_SALE_SESSIONS_SQL,
     "clean_users": CLEAN_USERS_SQL,
     "extract_card_rows": EXTRACT_CARD_ROWS_SQL,
     "clean_cards": CLEAN_CARDS_SQL,

@@ -22,7 +22,7 @@ UUID_TEXT = (r"\{?(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}
              r"|[0-9a-fA-F]{32})\}?")
 
 
-def _dimensions_for_checks(cleaned: Cleaned) -> dict[str, DataFrame]:
+def key_columns(cleaned: Cleaned) -> dict[str, DataFrame]:
     """Cleaned dimensions with only their key columns (renumbering is not needed for keys)."""
     return {
         "dim_users": cleaned.kept_users.select("user_uuid"),
@@ -35,22 +35,22 @@ def _dimensions_for_checks(cleaned: Cleaned) -> dict[str, DataFrame]:
 
 def check_primary_keys(cleaned: Cleaned) -> DataFrame:
     """Dimension keys of the cleaned tables that are null or carried by several rows."""
-    return primary_key_violations(_dimensions_for_checks(cleaned))
+    return primary_key_violations(key_columns(cleaned))
 
 
 def check_foreign_keys(cleaned: Cleaned) -> DataFrame:
     """Fact keys that name no row of their cleaned dimension."""
-    return fact_key_violations(cleaned.orders, _dimensions_for_checks(cleaned))
+    return fact_key_violations(cleaned.orders, key_columns(cleaned))
 
 
 def backfill_dimensions(cleaned: Cleaned) -> DataFrame:
     """The key-only stubs a backfill adds: ``table_name, key_value``."""
-    return backfill_stubs(cleaned.orders, _dimensions_for_checks(cleaned))
+    return backfill_stubs(cleaned.orders, key_columns(cleaned))
 
 
 def dimension_coverage(cleaned: Cleaned) -> DataFrame:
     """Per fact key column: order rows with no key, a known key or an unknown key."""
-    dims = _dimensions_for_checks(cleaned)
+    dims = key_columns(cleaned)
     parts = [key_coverage(cleaned.orders, fk.fact_column, dims[fk.dimension], fk.dimension_key)
              for fk in FOREIGN_KEYS]
     return union_by_name(*parts)
