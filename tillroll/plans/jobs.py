@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analytics, quality, reports
+from tillroll.plans import analytics, estimates, linkage, models, quality, reports
 from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights
 from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform
 from tillroll.session import job_folder
@@ -330,3 +330,31 @@ def stream_user_sale_sessions(spark: SparkSession, source_dir: str) -> DataFrame
     folder = _stream_folder(spark, source_dir, "user_sale_sessions")
     rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
     return streams.run_user_sale_sessions(spark, rows, _star(spark, source_dir), folder, f"{folder}/checkpoint")
+
+
+# ---------------------------------------------------------------- linkage, estimates and models
+
+def shared_card_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linkage.shared_card_user_groups(spark, _cleaned(spark, source_dir).orders)
+
+
+def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linkage.user_identity_clusters(spark, RawSources(spark, source_dir).legacy_users)
+
+
+approx_distinct_users_by_month = _star_report(estimates.approx_distinct_users_by_month)
+approx_quantity_quantiles_by_store_type = _star_report(estimates.approx_quantity_quantiles_by_store_type)
+sample_orders_by_store_type = _star_report(estimates.sample_orders_by_store_type)
+forecast_store_monthly_sales = _star_report(models.forecast_store_monthly_sales)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_products(_cleaned(spark, source_dir).orders)
+
+
+def classify_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.classify_product_category(_conform(_cleaned(spark, source_dir).products))
+
+
+def store_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.store_location_clusters(_cleaned(spark, source_dir).stores)
