@@ -29,7 +29,7 @@ def read_document_pages(spark: SparkSession, path: str, decode: Callable[[bytes]
     """Reads document files under ``path`` and decodes each into page texts.
 
     ``decode`` maps a file's bytes to the text of its pages in order. Page ids are derived from
-    the file name's stable hash and the page number, so they do not depend on task order.
+    a 64-bit hash of the file name and page number, so they do not depend on task order.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
@@ -44,7 +44,7 @@ def read_document_pages(spark: SparkSession, path: str, decode: Callable[[bytes]
             yield pd.DataFrame(rows, columns=["file_name", "page_no", "page_text"])
 
     pages = files.mapInPandas(decode_batches, "file_name STRING, page_no INT, page_text STRING")
-    page_id = (F.xxhash64("file_name") * F.lit(100_000) + F.col("page_no")).cast("long")
+    page_id = F.xxhash64("file_name", "page_no")
     return pages.select(page_id.alias("page_id"), "file_name", "page_no", "page_text")
 
 
