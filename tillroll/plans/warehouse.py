@@ -229,7 +229,8 @@ def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
     """Ingests, cleans, conforms, key-checks and backfills all six sources, then publishes.
 
     Steps, each written once and reused when the build is run again with the same ``build_id``:
-    stage every cleaned table; quarantine dimension rows with null or repeated keys; stage the
+    stage every cleaned table (the fact straight into its published folder, so it is written
+    once); quarantine dimension rows with null or repeated keys; stage the
     stubs for orphan fact keys; verify primary and foreign keys on the staged result; write each
     published table to its own folder; commit with a manifest. A stopped build resumes from its
     last completed step, and since stubs are staged as a table before they are published, no
@@ -240,7 +241,9 @@ def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
     hook = after_step or (lambda step: None)
     cleaned = Cleaned(sources)
 
-    staged = {FACT: sinks.stage(spark, cleaned.orders, plan.staged(FACT))}
+    # The fact is written once, straight into its published folder: it is most of the data, and
+    # it needs no key rewrite, so staging it elsewhere would copy it twice.
+    staged = {FACT: sinks.stage(spark, cleaned.orders, plan.published(FACT))}
     for name, df in cleaned_dimensions(cleaned).items():
         staged[name] = sinks.stage(spark, df, plan.staged(name))
     hook("staged")
