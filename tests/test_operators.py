@@ -100,3 +100,15 @@ def test_connected_components_match_union_find(spark, scratch):
     got = {r["node"]: r["component"] for r in graph.connected_components(spark, df, workdir=scratch).collect()}
     expected = {n: c for n, c in _union_find([e for e in edges if e[0] != e[1]]).items()}
     assert got == expected
+
+
+def test_rank_desc_within_matches_brute_force(spark):
+    rnd = random.Random(9)
+    data = [(i, rnd.choice(["DE", "GB"]), rnd.choice([None, 0, 5, 5, 7, rnd.randint(0, 50)])) for i in range(400)]
+    df = spark.createDataFrame(data, "id BIGINT, part STRING, v BIGINT")
+    got = {r["id"]: r["rank"] for r in ordering.rank_desc_within(df, "part", "v", "rank", buckets=8).collect()}
+    expected = {}
+    for i, p, v in data:
+        same = [w for _, q, w in data if q == p and w is not None]
+        expected[i] = 1 + (sum(1 for w in same if w > v) if v is not None else len(same))
+    assert got == expected

@@ -79,3 +79,36 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     tops = tops.select("_b", F.max("_top").over(earlier).alias("_before"))
     out = staged.join(tops, on="_b", how="inner")
     return out.select(*df.columns, F.greatest("_in", "_before").alias(out_col))
+
+
+def rank_desc_within(df: DataFrame, part_col: str, value_col: str, out_col: str,
+                     buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+    """Adds ``out_col``: 1 plus the number of rows of the same ``part_col`` with a greater value.
+
+    Rows with a null value rank after all others, sharing 1 plus the number of non-null rows.
+    No task ever holds a whole partition: equal values are first counted as one row each, the
+    distinct values are cut into ``buckets`` ranges by approximate quantiles per partition, a
+    running count over the ranges (a handful of rows per partition) gives each range its offset,
+    and a window inside each range ranks its values. Rows meet their value's rank by a join on
+    the value, where adaptive execution splits hot values.
+    """
+    values = df.where(F.col(value_col).isNotNull()).groupBy(part_col, value_col) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    cuts = values.groupBy(part_col).agg(
+        F.percentile_approx(F.col(value_col).cast("double"),
+                            [i / buckets for i in range(1, buckets)], accuracy).alias("_cuts"))
+    v = values.join(cuts, on=part_col)
+    # Range number, larger values in higher ranges; equal values always share a range.
+    v = v.withColumn("_r", F.size(F.filter("_cuts", lambda x: x < F.col(value_col).cast("double"))))
+    sizes = v.groupBy(part_col, "_r").agg(F.sum("_c").alias("_n"))
+    above = Window.partitionBy(part_col).orderBy(F.col("_r").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(part_col, "_r", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
+    inside = Window.partitionBy(part_col, "_r").orderBy(F.col(value_col).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    v = v.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+    ranked = v.join(sizes, on=[part_col, "_r"]).select(
+        part_col, value_col, (F.col("_above") + F.col("_in") + 1).alias("_rank"))
+    totals = values.groupBy(part_col).agg(F.sum("_c").alias("_total"))
+    out = df.join(ranked, on=[part_col, value_col], how="left").join(totals, on=part_col, how="left")
+    rank = F.when(F.col(value_col).isNotNull(), F.col("_rank")).otherwise(F.coalesce("_total", F.lit(0)) + 1)
+    return out.select(*df.columns, rank.cast("int").alias(out_col))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import labels, rules
 from tillroll.functions.dates import clock_hour, expiry_month_end
-from tillroll.operators.ordering import previous_in_order, running_max_before, top_k
+from tillroll.operators.ordering import previous_in_order, rank_desc_within, running_max_before, top_k
 from tillroll.plans.sales import PRICE_TYPE, dated_sales, enrich, rounded_sales, sale_ts
 from tillroll.plans.warehouse import Star, conform_products
 
@@ -42,10 +42,6 @@ def grouped_sales(star: Star, facts: DataFrame, keys: Sequence[str],
         F.sum("_rows").alias("order_rows"), F.sum("_units").alias("units"), F.sum(line).alias("sales"))
 
 
-def _final(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    return df.select(*cols)
-
-
 def sales_by_store(star: Star) -> DataFrame:
     """Order rows, units and sales for every store code the orders name (null included)."""
     g = grouped_sales(star, star.orders, ["store_code"])
@@ -181,9 +177,9 @@ def store_rank_within_country(star: Star) -> DataFrame:
         .select("country_code", "store_code", "store_type")
     g = grouped_sales(star, star.orders.where(F.col("store_code").isNotNull()), ["store_code"])
     out = stores.join(g.select("store_code", "sales"), on="store_code", how="left")
-    rank = F.rank().over(Window.partitionBy("country_code").orderBy(F.col("sales").desc_nulls_last()))
-    return out.select("country_code", "store_code", "store_type",
-                      rounded_sales(F.col("sales")).alias("total_sales"), rank.cast("int").alias("rank_in_country"))
+    ranked = rank_desc_within(out, "country_code", "sales", "rank_in_country")
+    return ranked.select("country_code", "store_code", "store_type",
+                         rounded_sales(F.col("sales")).alias("total_sales"), "rank_in_country")
 
 
 def top_product_per_category(star: Star) -> DataFrame:
