@@ -23,7 +23,7 @@ from tillroll.functions import labels
 from tillroll.functions.text import bounded_text
 from tillroll.operators.keys import (ForeignKey, bad_primary_keys, foreign_key_violations,
                                      rows_with_bad_key, rows_with_valid_key, stub_rows)
-from tillroll.operators.rows import union_by_name
+from tillroll.operators.rows import conform_to_schema, union_by_name
 from tillroll.plans.cleaning import Cleaned
 from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources
@@ -256,17 +256,20 @@ def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
     sinks.stage(spark, quarantine, plan.staged("quarantine_keys"))
     hook("quarantined")
 
+    valid = {fk.dimension: rows_with_valid_key(staged[fk.dimension], fk.dimension_key) for fk in FOREIGN_KEYS}
+    # Every dimension's stubs in one staged table, written by one job.
+    stubs = sinks.stage(spark, backfill_stubs(staged[FACT], staged), plan.staged("stubs"))
     final = {FACT: staged[FACT]}
     for fk in FOREIGN_KEYS:
-        valid = rows_with_valid_key(staged[fk.dimension], fk.dimension_key)
-        stubs = sinks.stage(spark, stub_rows(staged[FACT], fk.fact_column, valid, fk.dimension_key),
-                            plan.staged(f"stubs_{fk.dimension}"))
-        final[fk.dimension] = valid.unionByName(stubs)
+        keys = stubs.where(F.col("table_name") == F.lit(fk.dimension)).select(
+            F.col("key_value").alias(fk.dimension_key))
+        final[fk.dimension] = valid[fk.dimension].unionByName(conform_to_schema(keys, valid[fk.dimension].schema))
     hook("backfilled")
 
-    pk = primary_key_violations({n: final[n] for n in DIMENSION_KEYS}).limit(1).count()
-    fk_bad = fact_key_violations(final[FACT], {n: final[n] for n in DIMENSION_KEYS}).limit(1).count()
-    if pk or fk_bad:
+    dims = {n: final[n] for n in DIMENSION_KEYS}
+    problems = primary_key_violations(dims).select(F.lit("primary").alias("check")).unionByName(
+        fact_key_violations(final[FACT], dims).select(F.lit("foreign").alias("check")))
+    if problems.limit(1).count():
         raise ValueError("key checks failed; nothing was published")
     hook("verified")
 
