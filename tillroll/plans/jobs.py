@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, estimates, linkage, models, quality, reports
-from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights
+from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, rejected_cards
 from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
@@ -36,6 +36,18 @@ def source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def tables_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the cleaning jobs of ``source_dir`` write their tables and quarantines."""
+    return job_folder(spark, "tables", source_key(source_dir))
+
+
+def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Writes ``df`` as table ``name`` (replacing the previous one) and returns the written rows."""
+    path = f"{tables_root(spark, source_dir)}/{name}"
+    sinks.replace_table(df, path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- landing and cleaning
 
 def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,23 +56,32 @@ def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return documents.extract_card_rows(RawSources(spark, source_dir).card_pages)
+    """Card lines of every page; lines without four fields go to a quarantine table."""
+    pages = RawSources(spark, source_dir).card_pages
+    _written(spark, source_dir, "quarantine_card_lines", documents.malformed_card_lines(pages))
+    return documents.extract_card_rows(pages)
 
 
 def ingest_store_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_api.land_store_rows(RawSources(spark, source_dir).store_responses)
+    """Stages the raw responses once, quarantines non-object answers, lands one row per store."""
+    staged = _written(spark, source_dir, "raw_store_responses", RawSources(spark, source_dir).store_responses)
+    _written(spark, source_dir, "quarantine_store_answers", store_api.rejected_successes(staged))
+    return store_api.land_store_rows(staged)
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).users
+    return _written(spark, source_dir, "dim_users", _cleaned(spark, source_dir).users)
 
 
 def clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).cards
+    """The card dimension; rows with an unreadable payment date go to a quarantine table."""
+    pages = RawSources(spark, source_dir).card_pages
+    _written(spark, source_dir, "quarantine_card_rows", rejected_cards(pages))
+    return _written(spark, source_dir, "dim_card_details", _cleaned(spark, source_dir).cards)
 
 
 def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).stores
+    return _written(spark, source_dir, "dim_store_details", _cleaned(spark, source_dir).stores)
 
 
 def convert_weights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,19 +89,19 @@ def convert_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).products
+    return _written(spark, source_dir, "dim_products", _cleaned(spark, source_dir).products)
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).orders
+    return _written(spark, source_dir, "orders_table", _cleaned(spark, source_dir).orders)
 
 
 def clean_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cleaned(spark, source_dir).date_times
+    return _written(spark, source_dir, "dim_date_times", _cleaned(spark, source_dir).date_times)
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_rejected_rows(_cleaned(spark, source_dir))
+    return _written(spark, source_dir, "quarantine_rows", quality.quarantine_rejected_rows(_cleaned(spark, source_dir)))
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:

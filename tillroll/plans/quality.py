@@ -10,9 +10,8 @@ from tillroll.functions.text import full_match
 from tillroll.operators.keys import key_coverage
 from tillroll.operators.rows import union_by_name
 from tillroll.plans.cleaning import Cleaned
-from tillroll.plans.warehouse import (DIMENSION_KEYS, FOREIGN_KEYS, backfill_stubs, cleaned_dimensions,
-                                      fact_key_violations, primary_key_violations)
-from tillroll.sources import documents, sinks, store_api
+from tillroll.plans.warehouse import FOREIGN_KEYS, backfill_stubs, fact_key_violations, primary_key_violations
+from tillroll.sources import documents, sinks
 from tillroll.sources.raw import RawSources
 from tillroll.sources.schemas import RAW_SCHEMAS
 
@@ -116,14 +115,3 @@ def land_raw_sources(spark: SparkSession, sources: RawSources, root: str) -> Dat
         sinks.replace_table(sources.table(name), path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "source STRING, rows BIGINT")
-
-
-def dimension_rows_with_bad_keys(cleaned: Cleaned) -> dict[str, DataFrame]:
-    """Cleaned dimensions in warehouse form, for quarantining rows with null or repeated keys."""
-    dims = cleaned_dimensions(cleaned)
-    return {name: dims[name] for name in DIMENSION_KEYS}
-
-
-def rejected_store_answers(raw: RawSources) -> DataFrame:
-    """Successful store answers whose body is not a JSON object."""
-    return store_api.rejected_successes(raw.store_responses)
