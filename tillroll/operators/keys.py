@@ -48,6 +48,23 @@ def rows_with_valid_key(dim: DataFrame, key: str) -> DataFrame:
     return grouped.where(F.col("_rows") == 1).select(*dim.columns)
 
 
+def unique_rows_after_merging_copies(rows: DataFrame, key: str, ordinal: str) -> DataFrame:
+    """The rows that keep a unique, non-null key once exact copies are merged, without ``ordinal``.
+
+    Equivalent to merging rows equal in every column but ``ordinal`` and then keeping the rows
+    whose key is carried once, but done in one aggregation per key: a key survives exactly when
+    all its rows agree, that is when the least and greatest of their values are the same row.
+    Nulls compare equal, as they do when copies are merged.
+    """
+    others = [c for c in rows.columns if c not in (key, ordinal)]
+    values = F.struct(*others)
+    grouped = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    kept = grouped.where(F.col("_lo") == F.col("_hi"))
+    return kept.select(*[F.col(key) if c == key else F.col(f"_lo.`{c}`").alias(c)
+                         for c in rows.columns if c != ordinal])
+
+
 def rows_with_bad_key(dim: DataFrame, key: str) -> DataFrame:
     """Rows whose key is null or repeated: the complement of :func:`rows_with_valid_key`."""
     unique = key_counts(dim, key).where(F.col(key).isNotNull() & (F.col("rows") == 1)).select(key)

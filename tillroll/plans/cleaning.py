@@ -285,6 +285,13 @@ class Cleaned:
 
     raw: RawSources
 
+    def candidates(self, table: str) -> DataFrame:
+        """Unrejected rows of a de-duplicated table before exact copies are merged, ordinal kept."""
+        staged = {"stores": lambda: staged_stores(self.landed_stores),
+                  "products": lambda: staged_products(self.raw.product_sheet),
+                  "date_times": lambda: staged_date_times(self.raw.order_times)}[table]()
+        return staged.where(F.col(REASON).isNull()).drop(REASON)
+
     @cached_property
     def kept_users(self) -> DataFrame:
         return kept_users(self.raw.legacy_users)

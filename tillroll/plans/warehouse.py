@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import labels
 from tillroll.functions.text import bounded_text
 from tillroll.operators.keys import (ForeignKey, bad_primary_keys, foreign_key_violations,
-                                     rows_with_bad_key, rows_with_valid_key, stub_rows)
+                                     rows_with_bad_key, rows_with_valid_key, stub_rows,
+                                     unique_rows_after_merging_copies)
 from tillroll.operators.rows import conform_to_schema, union_by_name
 from tillroll.plans.cleaning import Cleaned
 from tillroll.sources import sinks
@@ -48,14 +49,21 @@ FOREIGN_KEYS = (
     ForeignKey("product_code", "dim_products", "product_code"),
 )
 
+# Cleaned table -> its key column, for the tables whose exact copies are merged.
+KEY_OF = {"stores": "store_code", "products": "product_code", "date_times": "date_uuid"}
+
 STAR_TABLES = (FACT, "dim_users", "dim_card_details", "dim_store_details", "dim_products",
                "dim_date_times")
 
 
 def conform_products(products: DataFrame) -> DataFrame:
-    """Warehouse form of the cleaned products: weight class, boolean availability, bounded codes."""
+    """Warehouse form of the cleaned products: weight class, boolean availability, bounded codes.
+
+    A frame without ``index`` gives one without it.
+    """
+    index = ["index"] if "index" in products.columns else []
     return products.select(
-        "index", "product_name", "product_price", "weight", "category",
+        *index, "product_name", "product_price", "weight", "category",
         bounded_text("ean", 20).alias("ean"),
         "date_added", "uuid",
         labels.availability_flag("removed").alias("still_available"),
@@ -129,23 +137,32 @@ class Star:
             sources = {
                 "dim_users": lambda: cleaned.kept_users.drop("index"),
                 "dim_card_details": lambda: cleaned.cards,
-                "dim_store_details": lambda: cleaned.kept_stores.drop("index"),
-                "dim_products": lambda: conform_products(cleaned.kept_products).drop("index"),
-                "dim_date_times": lambda: cleaned.kept_date_times.drop("index"),
             }
         star: Star
 
         def valid(name: str) -> Callable[[], DataFrame]:
             return lambda: rows_with_valid_key(sources[name](), DIMENSION_KEYS[name])
 
+        def merged(table: str, ordinal: str, conform=lambda df: df) -> Callable[[], DataFrame]:
+            # Merging exact copies and dropping repeated keys in a single aggregation.
+            return lambda: conform(unique_rows_after_merging_copies(cleaned.candidates(table),
+                                                                    KEY_OF[table], ordinal))
+
+        lookups = {name: valid(name) for name in sources}
+        if not with_index:
+            lookups.update({
+                "dim_store_details": merged("stores", "index"),
+                "dim_products": merged("products", "row_label", conform_products),
+                "dim_date_times": merged("date_times", "row_label"),
+            })
+
         def published(fk: ForeignKey) -> Callable[[], DataFrame]:
             def make() -> DataFrame:
                 dim = star.lookup(fk.dimension)
                 return dim.unionByName(stub_rows(orders, fk.fact_column, dim, fk.dimension_key))
             return make
 
-        star = cls(orders=orders, dims={fk.dimension: published(fk) for fk in FOREIGN_KEYS},
-                   lookups={name: valid(name) for name in sources})
+        star = cls(orders=orders, dims={fk.dimension: published(fk) for fk in FOREIGN_KEYS}, lookups=lookups)
         return star
 
     @classmethod
