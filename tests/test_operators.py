@@ -112,3 +112,15 @@ def test_rank_desc_within_matches_brute_force(spark):
         same = [w for _, q, w in data if q == p and w is not None]
         expected[i] = 1 + (sum(1 for w in same if w > v) if v is not None else len(same))
     assert got == expected
+
+
+def test_unique_rows_after_merging_copies_equals_merge_then_check(spark):
+    rnd = random.Random(4)
+    data = [(i, rnd.choice(["k1", "k2", "k3", None]), rnd.choice([None, 1, 2]), rnd.choice([None, "a"]))
+            for i in range(60)]
+    data += [(100, "solo", 5, None), (101, "twin", 1, "a"), (102, "twin", 1, "a")]
+    df = spark.createDataFrame(data, "o BIGINT, k STRING, a INT, b STRING")
+    fused = sorted(tuple(r) for r in keys.unique_rows_after_merging_copies(df, "k", "o").collect())
+    two_step = keys.rows_with_valid_key(rows.dedupe_rows(df, "o"), "k").drop("o")
+    assert fused == sorted(tuple(r) for r in two_step.collect())
+    assert ("solo", 5, None) in fused and ("twin", 1, "a") in fused

@@ -105,9 +105,10 @@ def sale_velocity(star: Star) -> DataFrame:
     Sales are ordered globally, but each year's instants lie inside that year, so a year's gaps
     telescope: their sum is the year's last instant minus the last instant of the previous year
     present (or minus its own first instant for the earliest year). Only one row per year is
-    ever ordered, never the sales themselves.
+    ever ordered, never the sales themselves. Stub rows have no instant, so the lookup form of
+    the dimension, without stubs, gives the same answer.
     """
-    dates = star.dim("dim_date_times").select("year", sale_ts().alias("ts")).where(F.col("ts").isNotNull())
+    dates = star.lookup("dim_date_times").select("year", sale_ts().alias("ts")).where(F.col("ts").isNotNull())
     years = dates.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"),
                                       F.max("ts").alias("last"))
     previous_last = F.lag("last").over(Window.orderBy("year"))
