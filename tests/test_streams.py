@@ -125,3 +125,35 @@ def test_late_row_bridges_sessions(spark):
                                      "order_rows BIGINT, sales BIGINT").withColumn("sales", F.col("sales").cast("decimal(38,2)"))
     got = sorted((r["session_start"], r["order_rows"]) for r in streams.merge_sessions(df, 1800).collect())
     assert got == [(t, 3), (t + dt.timedelta(hours=5), 1)]
+
+
+def test_store_hours_and_sessions_after_restart(spark, small, scratch):
+    from compare import duckdb_rows
+    from tillroll.plans.oracle import STREAM_SALES_BY_STORE_HOUR_SQL, STREAM_USER_SALE_SESSIONS_SQL
+
+    star = Star.derive(Cleaned(RawSources(spark, small)), with_index=False)
+
+    def run(src):
+        rows = read_stream(spark, src, "order_rows", ORDER_ROWS, max_files_per_trigger=1)
+        hours = streams.run_sales_by_store_hour(spark, rows, star, f"{scratch}/hours", f"{scratch}/cp-hours")
+        rows = read_stream(spark, src, "order_rows", ORDER_ROWS, max_files_per_trigger=1)
+        sessions = streams.run_user_sale_sessions(spark, rows, star, f"{scratch}/sessions", f"{scratch}/cp-sessions")
+        return hours, sessions
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for t in TABLES:
+        if t != "order_rows":
+            shutil.copy(f"{small}/{t}.parquet", src)
+    parts = split_source(small, scratch, "order_rows", 3)
+    # The last slice arrives first, so later batches bring rows older than earlier ones.
+    arrive(parts[2:], src, "order_rows")
+    run(src)
+    arrive(parts[:2], src, "order_rows")
+    hours, sessions = run(src)
+    _, expected_hours = duckdb_rows(small, STREAM_SALES_BY_STORE_HOUR_SQL)
+    _, expected_sessions = duckdb_rows(small, STREAM_USER_SALE_SESSIONS_SQL)
+    assert differences([tuple(r) for r in hours.collect()], expected_hours) == []
+    assert differences([tuple(r) for r in sessions.collect()], expected_sessions) == []
+    late = spark.read.parquet(f"{scratch}/hours/late").agg(F.sum("late_rows")).first()[0]
+    assert late > 0
