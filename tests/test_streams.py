@@ -157,3 +157,30 @@ def test_store_hours_and_sessions_after_restart(spark, small, scratch):
     assert differences([tuple(r) for r in sessions.collect()], expected_sessions) == []
     late = spark.read.parquet(f"{scratch}/hours/late").agg(F.sum("late_rows")).first()[0]
     assert late > 0
+
+
+def test_merge_sessions_matches_brute_force(spark):
+    import random
+    rnd = random.Random(2)
+    t0 = dt.datetime(2020, 1, 1)
+    rows = []
+    for u in ("a", "b", "c"):
+        for _ in range(80):
+            ts = t0 + dt.timedelta(seconds=rnd.choice([rnd.randint(0, 4 * 3600), rnd.randint(0, 30 * 86400)]))
+            rows.append((u, ts, ts, 1, 1))
+    df = spark.createDataFrame(rows, "user_uuid STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
+                                     "order_rows BIGINT, sales BIGINT").withColumn("sales", F.col("sales").cast("decimal(38,2)"))
+    got = sorted((r["user_uuid"], r["session_start"], r["session_end"], r["order_rows"])
+                 for r in streams.merge_sessions(df, 1800, bucket_seconds=600).collect())
+    expected = []
+    for u in ("a", "b", "c"):
+        times = sorted(r[1] for r in rows if r[0] == u)
+        cur = [times[0], times[0], 1]
+        for t in times[1:]:
+            if (t - cur[1]).total_seconds() <= 1800:
+                cur[1], cur[2] = t, cur[2] + 1
+            else:
+                expected.append((u, cur[0], cur[1], cur[2]))
+                cur = [t, t, 1]
+        expected.append((u, cur[0], cur[1], cur[2]))
+    assert got == sorted(expected)
