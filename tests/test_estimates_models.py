@@ -76,8 +76,7 @@ def test_sample_rate_and_repeatability(spark, medium):
 
 def test_forecast_matches_least_squares(spark, medium):
     star = star_of(spark, medium)
-    window = 24
-    out = {r["store_code"]: r for r in models.forecast_store_monthly_sales(star, window).collect()
+    out = {r["store_code"]: r for r in models.forecast_store_monthly_sales(star).collect()
            if r["history_months"] is not None}
     facts = dated_sales(star, product=()).where("store_code is not null").withColumn(
         "_m", F.year("sale_date") * 12 + F.month("sale_date") - 1)
@@ -87,7 +86,7 @@ def test_forecast_matches_least_squares(spark, medium):
     for r in monthly:
         series.setdefault(r["store_code"], {})[r["_m"]] = float(r["sales"] or 0)
     for store, by_month in series.items():
-        start = max(min(by_month), last - window + 1)
+        start = min(by_month)  # also sales of many years ago count
         ts = np.arange(start, last + 1) - last
         ys = np.array([by_month.get(m, 0.0) for m in range(start, last + 1)])
         if len(ts) >= 2:
