@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans import jobs
 from tillroll.plans.warehouse import (DIMENSION_KEYS, FOREIGN_KEYS, STAR_TABLES, BuildInterrupted, Star,
                                       build_warehouse)
 from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources
+from tillroll.sources.schemas import RAW_SCHEMAS
 
 
 def table_rows(star: Star, name: str) -> list:
@@ -64,3 +69,32 @@ def test_interrupted_build_resumes_to_same_tables(spark, small, scratch, stop_af
     whole, resumed = Star.read(spark, whole_root), Star.read(spark, broken_root)
     for name in STAR_TABLES:
         assert table_rows(whole, name) == table_rows(resumed, name), name
+
+
+def test_resume_follows_the_sources(spark, small, scratch, monkeypatch):
+    source = f"{scratch}/sources"
+    os.makedirs(source)
+    for name in RAW_SCHEMAS:
+        shutil.copy(f"{small}/{name}.parquet", source)
+
+    def stop(step):
+        if step == "backfilled":
+            raise BuildInterrupted(step)
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_build", lambda *a, **k: build_warehouse(*a, **k, after_step=stop))
+        with pytest.raises(BuildInterrupted):
+            jobs.build_warehouse(spark, source)
+    root = jobs.warehouse_root(spark, source)
+    begun = sinks.list_children(spark, f"{root}/_staging")
+    counts = {r["table_name"]: r["row_count"] for r in jobs.resume_warehouse_build(spark, source).collect()}
+    # The resumed build is the one that stopped, and it is what readers see.
+    assert sinks.list_children(spark, f"{root}/_staging") == begun
+    assert spark.table("orders_table").count() == counts["orders_table"]
+    # With half of the orders gone, a resume builds anew and readers see the smaller table.
+    half = spark.read.parquet(f"{small}/order_rows.parquet").where("row_label % 2 = 0")
+    os.remove(f"{source}/order_rows.parquet")
+    half.write.parquet(f"{source}/order_rows.parquet")
+    again = {r["table_name"]: r["row_count"] for r in jobs.resume_warehouse_build(spark, source).collect()}
+    assert again["orders_table"] == half.count() < counts["orders_table"]
+    assert Star.read(spark, root).orders.count() == spark.table("orders_table").count() == half.count()

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, estimates, linkage, models, quality, reports
 from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, rejected_cards
-from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform
+from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform, new_build_id
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
 from tillroll.sources.raw import RawSources
-from tillroll.sources.schemas import ORDER_ROWS, STORE_RESPONSES
+from tillroll.sources.schemas import ORDER_ROWS, RAW_SCHEMAS, STORE_RESPONSES
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.tables import read_stream
 
@@ -139,14 +139,24 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return job_folder(spark, "warehouse", source_key(source_dir))
 
 
+def _source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the six raw tables does."""
+    return sinks.fingerprint(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in RAW_SCHEMAS])
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, RawSources(spark, source_dir), warehouse_root(spark, source_dir))
+    """Builds and publishes the star anew; the build's id ends in the fingerprint of its sources."""
+    build_id = f"{new_build_id()}-{_source_fingerprint(spark, source_dir)}"
+    return _build(spark, RawSources(spark, source_dir), warehouse_root(spark, source_dir), build_id=build_id)
 
 
 def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the build under a build id fixed by the sources, so a rerun resumes the last one."""
+    """Finishes the newest build that stopped half-way, if its sources haven't changed; else builds anew."""
     root = warehouse_root(spark, source_dir)
-    return _build(spark, RawSources(spark, source_dir), root, build_id="resumable-" + source_key(source_dir))
+    stopped = sinks.unfinished_build(spark, root, "-" + _source_fingerprint(spark, source_dir))
+    if stopped is None:
+        return build_warehouse(spark, source_dir)
+    return _build(spark, RawSources(spark, source_dir), root, build_id=stopped)
 
 
 # ---------------------------------------------------------------- the nine questions

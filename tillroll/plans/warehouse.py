@@ -297,7 +297,9 @@ def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
             sinks.replace_table(final[name], path)
         entries.append((name, path, spark.read.parquet(path).count()))
         hook(f"published:{name}")
-    sinks.write_manifest(spark, plan.root, plan.build_id, entries)
+    # A committed manifest is never written again, so readers always find one.
+    if not sinks.is_complete(spark, f"{plan.root}/_manifests/build={plan.build_id}"):
+        sinks.write_manifest(spark, plan.root, plan.build_id, entries)
     hook("committed")
 
     Star.read(spark, plan.root).register_views()

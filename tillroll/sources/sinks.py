@@ -8,6 +8,7 @@ previous build stays readable until the new manifest lands.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +78,44 @@ def write_manifest(spark: SparkSession, root: str, build_id: str,
 
 
 def latest_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete manifest under ``root``, or None before the first build."""
+    """The manifest committed last under ``root``, or None before the first build."""
     folder = f"{root.rstrip('/')}/_manifests"
-    builds = sorted(n for n in list_children(spark, folder)
-                    if n.startswith("build=") and is_complete(spark, f"{folder}/{n}"))
+    builds = [n for n in list_children(spark, folder)
+              if n.startswith("build=") and is_complete(spark, f"{folder}/{n}")]
     if not builds:
         return None
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{builds[-1]}")
+    newest = max(builds, key=lambda n: (_committed_at(spark, f"{folder}/{n}"), n))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{newest}")
+
+
+def _committed_at(spark: SparkSession, path: str) -> int:
+    """When the table at ``path`` was completed, in milliseconds."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.getFileStatus(p).getModificationTime()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of all files under ``paths``: their places, lengths and times of change."""
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            continue
+        found, files = [], fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]
+
+
+def unfinished_build(spark: SparkSession, root: str, suffix: str) -> str | None:
+    """The newest build under ``root`` whose id ends in ``suffix`` and that has no manifest yet."""
+    root = root.rstrip("/")
+    done = set(list_children(spark, f"{root}/_manifests"))
+    begun = {n for table in list_children(spark, root) if table != "_manifests"
+             for n in list_children(spark, f"{root}/{table}") if n.startswith("build=") and n.endswith(suffix)}
+    return max(begun - done, default="build=").removeprefix("build=") or None
 
 
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
