@@ -14,7 +14,9 @@ from tillroll.functions.text import _col
 def is_json_object(c: Column | str) -> Column:
     """True when the text is one JSON object; false for arrays, scalars and malformed text."""
     c = _col(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull() & F.ltrim(c).startswith("{"), F.lit(False))
+    # As the only element of an array: a parser stops after the object, and so misses what follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))
 
 
 def json_text_fields(c: Column | str, names: Sequence[str]) -> Column:

@@ -80,7 +80,7 @@ def fact_key_counts(fact: DataFrame, column: str) -> DataFrame:
 def orphan_keys(fact: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Distinct non-null fact key values absent from the dimension, with their fact row counts."""
     counts = fact_key_counts(fact, column)
-    keys = dim.select(F.col(dim_key).alias(column)).where(F.col(column).isNotNull())
+    keys = dim.select(F.col(dim_key).alias(column)).where(F.col(column).isNotNull()).distinct()
     return counts.join(keys, on=column, how="left_anti")
 
 

@@ -362,14 +362,14 @@ def users_by_country(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 def inactive_users(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Cleaned users who never appear in any order (null user ids included)."""
-    buyers = orders.select("user_uuid").where(F.col("user_uuid").isNotNull())
+    buyers = orders.select("user_uuid").where(F.col("user_uuid").isNotNull()).distinct()
     return users.join(buyers, on="user_uuid", how="left_anti") \
         .select("index", "user_uuid", "country_code", "join_date")
 
 
 def unused_cards(cards: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct cleaned card records whose card number no order uses."""
-    used = orders.select("card_number").where(F.col("card_number").isNotNull())
+    used = orders.select("card_number").where(F.col("card_number").isNotNull()).distinct()
     return cards.distinct().join(used, on="card_number", how="left_anti") \
         .select("card_number", "expiry_date", "card_provider", "date_payment_confirmed")
 
@@ -421,6 +421,6 @@ def store_openings_by_year(stores: DataFrame) -> DataFrame:
 
 def stores_without_sales(stores: DataFrame, orders: DataFrame) -> DataFrame:
     """Cleaned stores whose code no order names."""
-    used = orders.select("store_code").where(F.col("store_code").isNotNull())
+    used = orders.select("store_code").where(F.col("store_code").isNotNull()).distinct()
     return stores.join(used, on="store_code", how="left_anti") \
         .select("index", "store_code", "store_type", "country_code", "opening_date")

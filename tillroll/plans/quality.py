@@ -12,14 +12,10 @@ from tillroll.operators.rows import union_by_name
 from tillroll.plans.cleaning import Cleaned
 from tillroll.plans.warehouse import FOREIGN_KEYS, backfill_stubs, fact_key_violations, primary_key_violations
 from tillroll.sources import documents, sinks
+from tillroll.plans.typed import UUID_TEXT
 from tillroll.sources.raw import RawSources
 from tillroll.sources.schemas import RAW_SCHEMAS
 
-# What a UUID column accepts: 32 hex digits in any case, hyphens either absent or in the
-# 8-4-4-4-12 places, optionally inside braces.
-UUID_TEXT = (r"\{?(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-             r"|[0-9a-fA-F]{32})\}?")
-
 
 def key_columns(cleaned: Cleaned) -> dict[str, DataFrame]:
     """Cleaned dimensions with only their key columns (renumbering is not needed for keys)."""

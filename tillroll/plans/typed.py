@@ -34,15 +34,18 @@ WAREHOUSE_TYPES: dict[str, dict[str, tuple]] = {
 }
 
 _HEX32 = "[0-9a-f]{32}"
-_UUID_FORMS = (r"\{?(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-               r"|[0-9a-fA-F]{32})\}?")
+_BARE_UUID = (r"(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+              r"|[0-9a-fA-F]{32})")
+# What a UUID column accepts: 32 hex digits in any case, hyphens either absent or in the
+# 8-4-4-4-12 places, and braces around all of it or none.
+UUID_TEXT = rf"(?:{_BARE_UUID}|\{{{_BARE_UUID}\}})"
 
 
 def canonical_uuid(c: Column) -> Column:
     """Lower-case hyphenated UUID of text in any accepted form; null when it is not a UUID."""
     hexes = F.regexp_replace(F.lower(c), r"[{}\-]", "")
     grouped = F.regexp_replace(hexes, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    return F.when(full_match(c, _UUID_FORMS) & full_match(hexes, _HEX32), grouped)
+    return F.when(full_match(c, UUID_TEXT) & full_match(hexes, _HEX32), grouped)
 
 
 def _typed(c: Column, spec: tuple) -> tuple[Column, Column]:

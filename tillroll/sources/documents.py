@@ -29,7 +29,8 @@ def read_document_pages(spark: SparkSession, path: str, decode: Callable[[bytes]
     """Reads document files under ``path`` and decodes each into page texts.
 
     ``decode`` maps a file's bytes to the text of its pages in order. Page ids are derived from
-    a 64-bit hash of the file name and page number, so they do not depend on task order.
+    a 64-bit hash of the file's whole path and page number, so they do not depend on task order and
+    files of one name in several folders stay apart.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
@@ -40,11 +41,11 @@ def read_document_pages(spark: SparkSession, path: str, decode: Callable[[bytes]
             for file_path, content in zip(batch["path"], batch["content"]):
                 name = file_path.rsplit("/", 1)[-1]
                 for page_no, text in enumerate(decode(bytes(content)), start=1):
-                    rows.append((name, page_no, text))
-            yield pd.DataFrame(rows, columns=["file_name", "page_no", "page_text"])
+                    rows.append((file_path, name, page_no, text))
+            yield pd.DataFrame(rows, columns=["path", "file_name", "page_no", "page_text"])
 
-    pages = files.mapInPandas(decode_batches, "file_name STRING, page_no INT, page_text STRING")
-    page_id = F.xxhash64("file_name", "page_no")
+    pages = files.mapInPandas(decode_batches, "path STRING, file_name STRING, page_no INT, page_text STRING")
+    page_id = F.xxhash64("path", "page_no")
     return pages.select(page_id.alias("page_id"), "file_name", "page_no", "page_text")
 
 

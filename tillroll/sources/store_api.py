@@ -21,6 +21,9 @@ from tillroll.functions.json import is_json_object, json_text_fields
 STORE_FIELDS = ("address", "longitude", "lat", "locality", "store_code", "staff_numbers",
                 "opening_date", "store_type", "latitude", "country_code", "continent")
 
+# More stores than any crawl asks for.
+ATTEMPT_STEP = 1 << 32
+
 RESPONSE_SCHEMA = ("response_id BIGINT, store_number BIGINT, status INT, "
                    "fetched_at TIMESTAMP_NTZ, body STRING")
 
@@ -31,8 +34,9 @@ def fetch_store_responses(spark: SparkSession, store_count: int,
     """Calls ``fetch(store_number)`` for every store ``0..store_count-1`` across tasks.
 
     ``fetch`` returns ``(status, body)``; it owns the transport, credentials and timeouts. The
-    result has the staged-response layout; ``response_id`` is ``attempt * store_count +
-    store_number`` so that responses of later attempts sort after earlier ones. Write the result
+    result has the staged-response layout; ``response_id`` is the attempt
+    times ``ATTEMPT_STEP`` plus the store number, so that responses of later attempts sort after
+    earlier ones and no id repeats when the number of stores changes. Times are in UTC. Write the result
     once before using it: recomputing it would repeat the requests.
     """
 
@@ -41,8 +45,8 @@ def fetch_store_responses(spark: SparkSession, store_count: int,
             rows = []
             for n in batch["id"]:
                 status, body = fetch(int(n))
-                rows.append((attempt * store_count + int(n), int(n), int(status),
-                             _dt.datetime.now(), body))
+                rows.append((attempt * ATTEMPT_STEP + int(n), int(n), int(status),
+                             _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), body))
             yield pd.DataFrame(rows, columns=["response_id", "store_number", "status",
                                               "fetched_at", "body"])
 
