@@ -28,7 +28,7 @@ def window_rows(key: np.ndarray, lo: np.ndarray, hi: np.ndarray, state: int,
                 digit: np.ndarray | None = None, rest: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows of ``WINDOW_SCHEMA``. Without digits a row says something final; such rows spread over all tasks."""
     if digit is None:
-        digit = rest = mix(key.astype(np.uint64) * np.uint64(2**32) + lo.astype(np.uint64) + np.uint64(state << 60))
+        digit = rest = mix(key.astype(np.uint64) * np.uint64(2**32) + lo.astype(np.uint64) + np.uint64(state << 56))
     columns = [as_signed(digit), as_signed(rest), key, lo.astype(np.int32), hi.astype(np.int32),
                np.full(len(key), state, dtype=np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_ROW)

@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.repeats import (OPEN, SETTLED, WINDOW_SCHEMA, covered_by_later, first_in_chunk, in_key_order,
                                   merge_spans, span_fields, spans_by_document, window_rows)
 from tillroll.llm.rolling import RangeHasher, mix, ranges, text_chunks
-from tillroll.llm.tables import keyed
+from tillroll.llm.tables import keyed, staged
 
 WIDTH = 100
 DIGIT = 32
-# More states of an anchor: its digit is known to continue in several ways; look at its windows.
-SEVERAL, PROBE = 2, 3
+# States of an anchor, whose place is its row's ``lo``: its digit is known to continue in several
+# ways; look at its windows; all that its windows can reach is repeated.
+SEVERAL, PROBE, REPEATED = 2, 3, 4
 
 
 def _sliding(op: np.ufunc, a: np.ndarray, width: int) -> np.ndarray:
@@ -46,21 +47,39 @@ def _sliding(op: np.ufunc, a: np.ndarray, width: int) -> np.ndarray:
     return op(a[:len(a) - (width - done)], a[width - done:]) if done < width else a
 
 
-def anchors(hasher: RangeHasher, bounds: np.ndarray, width: int) -> np.ndarray:
-    """Positions that some window of ``width`` bytes inside one document selects."""
-    n = int(bounds[-1])
-    if n < width:
-        return np.zeros(0, dtype=np.int64)
+def _lowest(hasher: RangeHasher, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A value for every position, and the lowest one in every window (0 if it crosses documents)."""
     value = (mix(hasher.every(DIGIT)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     reach = width - DIGIT + 1
     lowest = _sliding(np.minimum, value, reach)
     ends = np.repeat(bounds[1:], np.diff(bounds))[:len(lowest)]
     lowest[np.arange(len(lowest)) + width > ends] = 0
+    return value, lowest
+
+
+def anchors(hasher: RangeHasher, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Positions that some window of ``width`` bytes inside one document selects."""
+    if bounds[-1] < width:
+        return np.zeros(0, dtype=np.int64)
+    value, lowest = _lowest(hasher, bounds, width)
+    reach = width - DIGIT + 1
     around = np.zeros(len(lowest) + 2 * (reach - 1), dtype=np.uint32)
     around[reach - 1:reach - 1 + len(lowest)] = lowest
     return np.flatnonzero(_sliding(np.maximum, around, reach) == value)
 
 
+def windows_of(chosen: np.ndarray, hasher: RangeHasher, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Starts of the windows that select one of the ``chosen`` anchors."""
+    value, lowest = _lowest(hasher, bounds, width)
+    reach = width - DIGIT + 1
+    start = ranges(np.maximum(chosen - reach + 1, 0), np.minimum(chosen + 1, reach))
+    own = np.repeat(value[chosen], np.minimum(chosen + 1, reach))
+    inside = start < len(lowest)
+    wanted = np.zeros(len(lowest), dtype=bool)
+    wanted[start[inside][lowest[start[inside]] == own[inside]]] = True
+    return np.flatnonzero(wanted)
+
+
 def _anchor_rows(width: int):
     """First and second digits of all anchors; per chunk one open row for each first digit."""
 
@@ -76,7 +95,7 @@ def _anchor_rows(width: int):
             digit = mix(hasher.raw(at, at + DIGIT))
             rest = mix(hasher.raw(lo, hi) + mix((at - lo).astype(np.uint64) * np.uint64(1024) + (hi - at).astype(np.uint64)))
             key = part.column("key").to_numpy(zero_copy_only=False)[doc]
-            lo, hi = lo - bounds[doc], hi - bounds[doc]
+            lo, hi, place = lo - bounds[doc], hi - bounds[doc], at - bounds[doc]
 
             order = np.lexsort((rest, digit))
             d, r = digit[order], rest[order]
@@ -91,25 +110,26 @@ def _anchor_rows(width: int):
             is_open = state == OPEN
             flag = new_digit & several
             o = order[is_open]
-            yield window_rows(key[o], lo[o], hi[o], OPEN, digit[o], rest[o])
+            yield window_rows(key[o], place[o], place[o], OPEN, digit[o], rest[o])
             f = order[flag]
-            yield window_rows(key[f], lo[f], hi[f], SEVERAL, digit[f], rest[f])
-            for kind in (SETTLED, PROBE):
-                s = np.sort(order[state == kind])
-                yield window_rows(*merge_spans(key[s], lo[s], hi[s]), kind)
+            yield window_rows(key[f], place[f], place[f], SEVERAL, digit[f], rest[f])
+            s = np.sort(order[state == SETTLED])
+            yield window_rows(*merge_spans(key[s], lo[s], hi[s]), SETTLED)
+            s = order[state == PROBE]
+            yield window_rows(key[s], place[s], place[s], PROBE)
 
     return run
 
 
 def _resolve_anchors(rows: DataFrame) -> DataFrame:
-    """Anchors that repeat (settled) or need their windows looked at (probe): ``key, lo, hi, state``."""
+    """Settled spans, repeated anchors, and anchors whose windows to look at: ``key, lo, hi, state``."""
     digit = Window.partitionBy("digit")
     same = Window.partitionBy("digit", "rest").orderBy("key", "lo", "state")
     return rows.withColumn("nth", F.row_number().over(same)) \
         .withColumn("several", (F.max("state").over(digit) == SEVERAL) | (F.min("rest").over(digit) != F.max("rest").over(digit))) \
-        .withColumn("state", F.when(F.col("state") != OPEN, F.col("state")).when(F.col("nth") > 1, SETTLED)
+        .withColumn("state", F.when(F.col("state") != OPEN, F.col("state")).when(F.col("nth") > 1, REPEATED)
                     .when(F.col("several"), PROBE).otherwise(OPEN)) \
-        .where(F.col("state").isin(SETTLED, PROBE)).select("key", "lo", "hi", "state")
+        .where(F.col("state").isin(SETTLED, PROBE, REPEATED)).select("key", "lo", "hi", "state")
 
 
 def _window_rows(width: int):
@@ -119,20 +139,19 @@ def _window_rows(width: int):
         for part, data, bounds in text_chunks(batches):
             row, f = span_fields(part, "spans")
             key = part.column("key").to_numpy(zero_copy_only=False)
-            done = f["state"] == SETTLED
-            if done.any():
-                yield window_rows(*merge_spans(key[row[done]], f["lo"][done], f["hi"][done]), SETTLED)
-            if done.all():
+            again, look = f["state"] == REPEATED, f["state"] == PROBE
+            lo = np.where(again, np.maximum(f["lo"] - (width - DIGIT), 0), f["lo"])
+            hi = np.where(again, np.minimum(f["lo"] + width, np.diff(bounds)[row]), f["hi"])
+            done = np.flatnonzero(~look)
+            done = done[np.lexsort((lo[done], row[done]))]
+            yield window_rows(*merge_spans(key[row[done]], lo[done], hi[done]), SETTLED)
+            if not look.any():
                 continue
-            look = ~done
-            first = bounds[row[look]] + f["lo"][look]
-            wanted = np.zeros(len(data) + 1, dtype=np.int32)
-            np.add.at(wanted, first, 1)
-            np.add.at(wanted, first + (f["hi"] - f["lo"])[look] - width + 1, -1)
-            at = np.flatnonzero(np.cumsum(wanted))
             hasher = RangeHasher(data)
+            at = windows_of(bounds[row[look]] + f["lo"][look], hasher, bounds, width)
             half = width // 2
-            digit, rest = mix(hasher.raw(at, at + half)), mix(hasher.raw(at + half, at + width))
+            # 96 bits tell windows apart; the shuffle of these rows is the largest of all.
+            digit, rest = mix(hasher.raw(at, at + half)), mix(hasher.raw(at + half, at + width)) >> np.uint64(32)
             doc = np.searchsorted(bounds, at, side="right") - 1
             lo = at - bounds[doc]
             new = first_in_chunk(digit, rest)
@@ -147,13 +166,14 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte spans to remove from each document: ``key, spans`` (sorted, may overlap).
 
     ``documents`` has a unique long ``key`` in the order that decides which occurrence is first,
-    and ``text``. Documents without a repeated string have no row. Strings are judged on the
+    and ``text``; its other columns are ignored. Documents without a repeated string have no row. Strings are judged on the
     input, not on what is left, and never cross documents.
     """
-    found = _resolve_anchors(documents.mapInArrow(_anchor_rows(width), WINDOW_SCHEMA))
-    by_document = found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lo", "hi", "state"))).alias("spans"))
-    look = documents.join(by_document, "key").sortWithinPartitions("key")
-    return spans_by_document(covered_by_later(look.mapInArrow(_window_rows(width), WINDOW_SCHEMA)))
+    found = _resolve_anchors(documents.select("key", "text").mapInArrow(_anchor_rows(width), WINDOW_SCHEMA))
+    by_document = staged(
+        found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lo", "hi", "state"))).alias("spans")), "anchors")
+    look = documents.select("key", "text").join(by_document, "key").sortWithinPartitions("key")
+    return staged(spans_by_document(covered_by_later(look.mapInArrow(_window_rows(width), WINDOW_SCHEMA))), "spans")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +207,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
         "key", F.coalesce(F.col("row")[text_column].cast("string"), F.lit("")).alias("text"),
         F.col("row")[id_column].alias("id"))
     none = F.array().cast("array<struct<lo:int,hi:int>>")
-    found = texts.join(repeated_spans(texts.select("key", "text"), width), "key", "left") \
+    found = texts.join(repeated_spans(texts, width), "key", "left") \
         .select("id", "text", F.coalesce("spans", none).alias("spans"))
     kind = documents.schema[id_column].dataType.simpleString()
     return found.mapInArrow(_cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, "
