@@ -139,7 +139,8 @@ def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> Dat
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
         .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("common"))
-    links = both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b")
+    links = staged(both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b"),
+                   "links")
     groups = connected_components(rows.sparkSession, links)
     # Written, so that adaptive execution can split the copies of a very common text over tasks.
     classes = staged(signed.select(*same, F.col("key").alias("node")).join(groups, "node", "left")
