@@ -31,6 +31,8 @@ PREFIX = 6
 NEIGHBOURS = 64
 # Estimates this many standard errors below the threshold are still confirmed on full sets.
 SLACK = 4.0
+# Keys sent to every worker at once: 8 bytes each, so at most 16 MB.
+BROADCAST_KEYS = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -134,7 +136,9 @@ def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> Dat
     same = ["n_shingles", "set_a", "set_b"]
     signed = filled.groupBy(*same).agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
     pairs = staged(candidate_pairs(signed.select("key", "signature"), percent / 100), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    involved = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "involved")
+    if involved.count() <= BROADCAST_KEYS:  # else Spark moves the texts to the keys
+        involved = F.broadcast(involved)
     sets = staged(texts.join(involved, "key", "left_semi").mapInArrow(_sets(words), "key long, shingles array<long>"), "sets")
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ DIGIT = 32
 # States of an anchor, whose place is its row's ``lo``: its digit is known to continue in several
 # ways; look at its windows; all that its windows can reach is repeated.
 SEVERAL, PROBE, REPEATED = 2, 3, 4
+# The last pass sorts this many shares of the windows one after another, so that only one share
+# at a time needs room on the disks.
+TURNS = 3
 
 
 def _sliding(op: np.ufunc, a: np.ndarray, width: int) -> np.ndarray:
@@ -132,8 +136,8 @@ def _resolve_anchors(rows: DataFrame) -> DataFrame:
         .where(F.col("state").isin(SETTLED, PROBE, REPEATED)).select("key", "lo", "hi", "state")
 
 
-def _window_rows(width: int):
-    """All windows in the probed spans, by their full digits; settled spans pass through."""
+def _window_rows(width: int, turn: int):
+    """Windows at the probed anchors whose digit belongs to this turn; settled spans pass in the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, bounds in text_chunks(batches):
@@ -144,7 +148,8 @@ def _window_rows(width: int):
             hi = np.where(again, np.minimum(f["lo"] + width, np.diff(bounds)[row]), f["hi"])
             done = np.flatnonzero(~look)
             done = done[np.lexsort((lo[done], row[done]))]
-            yield window_rows(*merge_spans(key[row[done]], lo[done], hi[done]), SETTLED)
+            if turn == 0:
+                yield window_rows(*merge_spans(key[row[done]], lo[done], hi[done]), SETTLED)
             if not look.any():
                 continue
             hasher = RangeHasher(data)
@@ -152,6 +157,8 @@ def _window_rows(width: int):
             half = width // 2
             # 96 bits tell windows apart; the shuffle of these rows is the largest of all.
             digit, rest = mix(hasher.raw(at, at + half)), mix(hasher.raw(at + half, at + width)) >> np.uint64(32)
+            now = digit % np.uint64(TURNS) == turn
+            at, digit, rest = at[now], digit[now], rest[now]
             doc = np.searchsorted(bounds, at, side="right") - 1
             lo = at - bounds[doc]
             new = first_in_chunk(digit, rest)
@@ -173,7 +180,8 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     by_document = staged(
         found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lo", "hi", "state"))).alias("spans")), "anchors")
     look = documents.select("key", "text").join(by_document, "key").sortWithinPartitions("key")
-    return staged(spans_by_document(covered_by_later(look.mapInArrow(_window_rows(width), WINDOW_SCHEMA))), "spans")
+    turns = [staged(covered_by_later(look.mapInArrow(_window_rows(width, t), WINDOW_SCHEMA)), "spans") for t in range(TURNS)]
+    return spans_by_document(reduce(DataFrame.unionByName, turns))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
