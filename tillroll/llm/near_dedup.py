@@ -7,6 +7,11 @@ prefix. A small region is compared as a whole, in a dense one each document meet
 it, which then agree on many more values: the depth adapts to the region. The comparison of whole
 signatures leaves few pairs, and these are confirmed on the full shingle sets.
 
+The forest is searched twice. First each document is paired only with the most similar neighbour, in
+a few orders; that is enough to join most of a dense group. Then all neighbours in all orders are compared, but
+for those already in one group, where another link changes nothing. So a group of thousands of
+near copies costs a few confirmed pairs per document.
+
 Documents with equal shingle sets count once until the end, so thousands of copies cost one
 signature. No pair of a group is emitted unless its signatures agree.
 """
@@ -29,6 +34,8 @@ VALUES = 256
 ORDERS = 32
 PREFIX = 6
 NEIGHBOURS = 64
+# The first search takes the best neighbour in every eighth order.
+FIRST_ORDERS = range(0, ORDERS, 8)
 # Estimates this many standard errors below the threshold are still confirmed on full sets.
 SLACK = 4.0
 # Keys sent to every worker at once: 8 bytes each, so at most 16 MB.
@@ -71,49 +78,63 @@ def _describe(words: int):
     return run
 
 
-def _compare_neighbours(threshold: float):
-    """Pairs of a sorted partition whose signatures agree enough; rows are ``order, region, turned, key``."""
+def _compare_neighbours(threshold: float, best_only: bool):
+    """Pairs of a sorted partition from different groups whose signatures agree enough; rows are ``region, key, group, turned``."""
     agree = VALUES * (1 / 256 + threshold * 255 / 256)
     least = agree - SLACK * np.sqrt(VALUES * threshold * (1 - threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region = np.zeros(0, dtype=np.int64)
+        region, key, group = (np.zeros(0, dtype=np.int64) for _ in range(3))
         sig = np.zeros((0, VALUES), dtype=np.uint8)
-        key = np.zeros(0, dtype=np.int64)
         for batch in batches:
             known = len(key)
-            region = np.concatenate([region, batch.column("region").to_numpy(zero_copy_only=False)])
-            key = np.concatenate([key, batch.column("key").to_numpy(zero_copy_only=False)])
+            region, key, group = (np.concatenate([old, batch.column(name).to_numpy(zero_copy_only=False)])
+                                  for old, name in ((region, "region"), (key, "key"), (group, "group")))
             sig = np.concatenate([sig, np.frombuffer(b"".join(batch.column("turned").to_pylist()), dtype=np.uint8)
                                   .reshape(-1, VALUES)])
             found = []
+            most, partner = np.full(len(key), least), np.full(len(key), -1)
             for back in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
                 i = np.flatnonzero(region[back:] == region[:-back]) + back
                 i = i[i >= known]
                 if not len(i):
                     break
-                near = np.concatenate([np.count_nonzero(sig[part] == sig[part - back], axis=1)
-                                       for part in np.array_split(i, len(i) // 8192 + 1)]) >= least
-                found.append(np.stack([key[i[near]], key[i[near] - back]]))
+                i = i[group[i] != group[i - back]]
+                equal = np.concatenate([np.count_nonzero(sig[part] == sig[part - back], axis=1)
+                                        for part in np.array_split(i, len(i) // 8192 + 1)])
+                near = i[equal >= most[i]]
+                if best_only:
+                    most[near], partner[near] = equal[equal >= most[i]] + 1, near - back
+                else:
+                    found.append(np.stack([key[near], key[near - back]]))
+            if best_only:
+                near = np.flatnonzero(partner >= 0)
+                found.append(np.stack([key[near], key[partner[near]]]))
             if found:
                 pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            region, key, sig = region[-NEIGHBOURS:], key[-NEIGHBOURS:], sig[-NEIGHBOURS:]
+            region, key, group, sig = region[-NEIGHBOURS:], key[-NEIGHBOURS:], group[-NEIGHBOURS:], sig[-NEIGHBOURS:]
 
     return run
 
 
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of documents whose signatures say that they may reach the threshold."""
+def candidate_pairs(signed: DataFrame, threshold: float, orders: range = range(ORDERS), best_only: bool = False) -> DataFrame:
+    """Pairs ``a < b`` of documents whose signatures say that they may reach the threshold.
+
+    ``signed`` has ``key, group, signature``; documents of one group aren't paired.
+    With ``best_only`` a document meets just the most similar of the neighbours before it in each order.
+    """
     step = VALUES // ORDERS
-    regions = signed.select("key", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring(F.col("signature"), i * step + 1, PREFIX)) for i in range(ORDERS)])).alias("place", "region"))
-    shared = regions.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("region"))).where("n > 1").drop("n")
-    turned = shared.join(signed, "key").select("region", "key", F.expr(
+    regions = signed.select("key", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.xxhash64(F.lit(i), F.substring(F.col("signature"), i * step + 1, PREFIX)).alias("region"))
+        for i in orders])).alias("at")).select("key", "at.*")
+    # Counted, not numbered by a window, so that a region with a large share of all documents isn't gathered in one task.
+    shared = regions.join(regions.groupBy("region").count().where("count > 1"), "region", "left_semi")
+    turned = shared.join(signed, "key").select("region", "key", "group", F.expr(
         f"concat(substring(signature, place * {step} + 1), substring(signature, 1, place * {step}))").alias("turned"))
     # By range, so that a dense region is spread over tasks; its cuts differ from order to order.
     ordered = turned.repartitionByRange("region", "turned").sortWithinPartitions("region", "turned", "key")
-    return ordered.mapInArrow(_compare_neighbours(threshold), "a long, b long").distinct()
+    return ordered.mapInArrow(_compare_neighbours(threshold, best_only), "a long, b long").distinct()
 
 
 def _sets(words: int):
@@ -127,15 +148,9 @@ def _sets(words: int):
     return run
 
 
-def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> DataFrame:
-    """``key, n_shingles, component`` of keyed rows."""
-    texts = rows.select("key", F.col("row")[text_column].cast("string").alias("text"))
-    described = staged(texts.mapInArrow(
-        _describe(words), "key long, n_shingles long, set_a long, set_b long, signature binary"), "signatures")
-    filled = described.where("n_shingles > 0")
-    same = ["n_shingles", "set_a", "set_b"]
-    signed = filled.groupBy(*same).agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
-    pairs = staged(candidate_pairs(signed.select("key", "signature"), percent / 100), "pairs")
+def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) -> DataFrame:
+    """The candidate pairs ``a, b`` whose full shingle sets reach the threshold."""
+    pairs = staged(candidates, "pairs")
     involved = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "involved")
     if involved.count() <= BROADCAST_KEYS:  # else Spark moves the texts to the keys
         involved = F.broadcast(involved)
@@ -143,9 +158,24 @@ def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> Dat
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
         .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("common"))
-    links = staged(both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b"),
-                   "links")
-    groups = connected_components(rows.sparkSession, links)
+    return staged(both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b"), "links")
+
+
+def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> DataFrame:
+    """``key, n_shingles, component`` of keyed rows."""
+    texts = rows.select("key", F.col("row")[text_column].cast("string").alias("text"))
+    described = staged(texts.mapInArrow(
+        _describe(words), "key long, n_shingles long, set_a long, set_b long, signature binary"), "signatures")
+    filled = described.where("n_shingles > 0")
+    same = ["n_shingles", "set_a", "set_b"]
+    signed = staged(filled.groupBy(*same).agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "distinct")
+    alone = signed.select("key", F.col("key").alias("group"), "signature")
+    first = connected_components(rows.sparkSession, _links(
+        texts, candidate_pairs(alone, percent / 100, FIRST_ORDERS, best_only=True), percent, words))
+    joined = signed.join(first.withColumnRenamed("node", "key"), "key", "left") \
+        .select("key", F.coalesce("component", "key").alias("group"), "signature")
+    links = _links(texts, candidate_pairs(joined, percent / 100), percent, words)
+    groups = connected_components(rows.sparkSession, links.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     # Written, so that adaptive execution can split the copies of a very common text over tasks.
     classes = staged(signed.select(*same, F.col("key").alias("node")).join(groups, "node", "left")
                      .select(*same, F.coalesce("component", "node").alias("component")), "classes")
