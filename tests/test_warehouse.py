@@ -86,15 +86,22 @@ def test_resume_follows_the_sources(spark, small, scratch, monkeypatch):
         with pytest.raises(BuildInterrupted):
             jobs.build_warehouse(spark, source)
     root = jobs.warehouse_root(spark, source)
+    from_raw = jobs.sales_by_month(spark, source)
+    best_months = from_raw.collect()
+    assert not any(root in f for f in from_raw.inputFiles())
     begun = sinks.list_children(spark, f"{root}/_staging")
     counts = {r["table_name"]: r["row_count"] for r in jobs.resume_warehouse_build(spark, source).collect()}
     # The resumed build is the one that stopped, and it is what readers see.
     assert sinks.list_children(spark, f"{root}/_staging") == begun
     assert spark.table("orders_table").count() == counts["orders_table"]
+    # Reports now read the published tables, with the same answer.
+    from_star = jobs.sales_by_month(spark, source)
+    assert all(root in f for f in from_star.inputFiles()) and from_star.collect() == best_months
     # With half of the orders gone, a resume builds anew and readers see the smaller table.
     half = spark.read.parquet(f"{small}/order_rows.parquet").where("row_label % 2 = 0")
     os.remove(f"{source}/order_rows.parquet")
     half.write.parquet(f"{source}/order_rows.parquet")
+    assert not any(root in f for f in jobs.sales_by_month(spark, source).inputFiles())
     again = {r["table_name"]: r["row_count"] for r in jobs.resume_warehouse_build(spark, source).collect()}
     assert again["orders_table"] == half.count() < counts["orders_table"]
     assert Star.read(spark, root).orders.count() == spark.table("orders_table").count() == half.count()

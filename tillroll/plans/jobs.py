@@ -1,7 +1,8 @@
 """Jobs over a folder of raw source tables: each takes ``(spark, source_dir)``.
 
-Reports read the star an uninterrupted warehouse build would publish, derived lazily from the
-raw sources, so that Catalyst reads only the tables and columns a report needs. Jobs that write
+Reports read the published star if it was built from the sources as they are now, and only the
+columns they need of it. Before such a build they derive the same star lazily from the raw
+sources. Jobs that write
 (landing, the warehouse build, the report run) keep their tables under the shared working folder
 named by ``spark.checkpoint.dir``.
 """
@@ -28,6 +29,10 @@ def _cleaned(spark: SparkSession, source_dir: str) -> Cleaned:
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
+    """The star published from the sources as they are now, or else the one a build would publish."""
+    root, build = warehouse_root(spark, source_dir), "-" + _source_fingerprint(spark, source_dir)
+    if sinks.latest_manifest(spark, root, build) is not None:
+        return Star.read(spark, root, build)
     return Star.derive(_cleaned(spark, source_dir), with_index=False)
 
 
@@ -42,8 +47,11 @@ def tables_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Writes ``df`` as table ``name`` (replacing the previous one) and returns the written rows."""
-    path = f"{tables_root(spark, source_dir)}/{name}"
+    """Writes ``df`` as a new version of table ``name`` and returns the written rows.
+
+    Earlier versions stay, since results returned before may still read them.
+    """
+    path = f"{tables_root(spark, source_dir)}/{name}/version={new_build_id()}"
     sinks.replace_table(df, path)
     return spark.read.parquet(path)
 
@@ -177,8 +185,7 @@ REPORTS = {
 def run_business_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the warehouse, answers the nine questions from it and writes each answer."""
     root = warehouse_root(spark, source_dir)
-    build = _build(spark, RawSources(spark, source_dir), root)
-    build.collect()
+    build_warehouse(spark, source_dir)
     star = Star.read(spark, root)
     manifest = sinks.latest_manifest(spark, root)
     build_id = manifest.select("build_id").first()["build_id"]

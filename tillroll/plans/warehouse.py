@@ -170,9 +170,9 @@ class Star:
         return cls.derive(Cleaned(RawSources(spark, source_dir)), with_index=with_index)
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "Star":
-        """The newest published build under ``root``."""
-        paths = sinks.published_paths(spark, root)
+    def read(cls, spark: SparkSession, root: str, suffix: str = "") -> "Star":
+        """The newest published build under ``root`` whose id ends in ``suffix``."""
+        paths = sinks.published_paths(spark, root, suffix)
 
         def reader(name: str) -> Callable[[], DataFrame]:
             return lambda: spark.read.parquet(paths[name])

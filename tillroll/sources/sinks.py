@@ -77,11 +77,11 @@ def write_manifest(spark: SparkSession, root: str, build_id: str,
     manifest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifests/build={build_id}")
 
 
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The manifest committed last under ``root``, or None before the first build."""
+def latest_manifest(spark: SparkSession, root: str, suffix: str = "") -> DataFrame | None:
+    """The manifest committed last under ``root`` by a build whose id ends in ``suffix``, or None."""
     folder = f"{root.rstrip('/')}/_manifests"
     builds = [n for n in list_children(spark, folder)
-              if n.startswith("build=") and is_complete(spark, f"{folder}/{n}")]
+              if n.startswith("build=") and n.endswith(suffix) and is_complete(spark, f"{folder}/{n}")]
     if not builds:
         return None
     newest = max(builds, key=lambda n: (_committed_at(spark, f"{folder}/{n}"), n))
@@ -118,9 +118,9 @@ def unfinished_build(spark: SparkSession, root: str, suffix: str) -> str | None:
     return max(begun - done, default="build=").removeprefix("build=") or None
 
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name -> folder of the newest published build."""
-    manifest = latest_manifest(spark, root)
+def published_paths(spark: SparkSession, root: str, suffix: str = "") -> dict[str, str]:
+    """Table name -> folder of the newest published build whose id ends in ``suffix``."""
+    manifest = latest_manifest(spark, root, suffix)
     if manifest is None:
         raise FileNotFoundError(f"no published build under {root}")
     return {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
