@@ -94,6 +94,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in drop_near_duplicates(documents).collect()} == {find(d) for d in sets}
 
 
+def test_near_duplicates_in_a_crowd_just_below_the_threshold(spark):
+    """Made-up texts of one template: any two share 192 of 226 shingles, and each planted pair 193 of 225."""
+    template, rows = " ".join(f"w{i}" for i in range(196)), []
+    for i in range(3000):
+        pair = i // 2 if i < 120 else i + 5000
+        rows.append((i, f"{template} p{pair} " + " ".join(f"d{i}x{k}" for k in range(16)), "x"))
+    out = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 if i < 120 else i for i in range(3000)}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_strings, remove_repeated_lines, near_duplicates])
 def test_repeated_and_missing_ids_and_empty_tables(spark, operator):
     text = "\n".join("some words that make up a line of this text number " + str(i) for i in range(9))

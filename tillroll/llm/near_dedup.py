@@ -2,15 +2,18 @@
 
 An LSH forest: every document has 256 one-byte MinHash values. Rotated to 32 different starting
 points they give 32 orders of all documents. In each order documents that agree on the first six
-values form a region; sorted within it, the nearest neighbours are those with the longest common
-prefix. A small region is compared as a whole, in a dense one each document meets the 64 before
-it, which then agree on many more values: the depth adapts to the region. The comparison of whole
-signatures leaves few pairs, and these are confirmed on the full shingle sets.
+values form a region. The comparison of whole signatures leaves few pairs, and these are confirmed
+on the full shingle sets.
 
-The forest is searched twice. First each document is paired only with the most similar neighbour, in
-a few orders; that is enough to join most of a dense group. Then all neighbours in all orders are compared, but
-for those already in one group, where another link changes nothing. So a group of thousands of
-near copies costs a few confirmed pairs per document.
+The forest is searched twice. First each document is paired only with the most similar of the 64
+neighbours before it, in a few orders; that is enough to join most of a dense group. Then every
+region is compared as a whole, but for documents already in one group, where another link changes
+nothing. So a group of thousands of near copies costs a few confirmed pairs per document.
+
+Thousands of texts from one template may all lie just below the threshold, with a few true pairs
+among them. Such a crowded region is cut into blocks, and each pair of blocks is a task of its own
+that also confirms its pairs and returns only links that join something. So the time grows with
+the square of the crowd, spread over tasks, but the rows that are passed on don't.
 
 Documents with equal shingle sets count once until the end, so thousands of copies cost one
 signature. No pair of a group is emitted unless its signatures agree.
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.rolling import as_signed, mix, text_chunks
+from tillroll.llm.rolling import as_signed, mix, ranges, text_chunks
 from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.tables import keyed, staged
 from tillroll.operators.graph import connected_components
@@ -34,6 +37,8 @@ VALUES = 256
 ORDERS = 32
 PREFIX = 6
 NEIGHBOURS = 64
+# Documents per block of a crowded region.
+BLOCK = 1024
 # The first search takes the best neighbour in every eighth order.
 FIRST_ORDERS = range(0, ORDERS, 8)
 # Estimates this many standard errors below the threshold are still confirmed on full sets.
@@ -43,6 +48,9 @@ BROADCAST_KEYS = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
+# Of the eight values from an order's starting point on, those of its prefix, as flags in one word.
+_SAME_PREFIX = np.array([1] * PREFIX + [0] * (VALUES // ORDERS - PREFIX), dtype=np.uint8).view(np.uint64)[0]
+
 
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """MinHash values of non-empty sets, one row each, reduced to a byte."""
@@ -78,10 +86,14 @@ def _describe(words: int):
     return run
 
 
+def _least_agreement(threshold: float) -> float:
+    """How many values two signatures must share for their sets to be compared."""
+    return VALUES * (1 / 256 + threshold * 255 / 256) - SLACK * np.sqrt(VALUES * threshold * (1 - threshold))
+
+
 def _compare_neighbours(threshold: float, best_only: bool):
-    """Pairs of a sorted partition from different groups whose signatures agree enough; rows are ``region, key, group, turned``."""
-    agree = VALUES * (1 / 256 + threshold * 255 / 256)
-    least = agree - SLACK * np.sqrt(VALUES * threshold * (1 - threshold))
+    """Pairs of a sorted partition from different groups whose signatures agree enough; rows are ``region, key, group, signature``."""
+    least = _least_agreement(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region, key, group = (np.zeros(0, dtype=np.int64) for _ in range(3))
@@ -90,7 +102,7 @@ def _compare_neighbours(threshold: float, best_only: bool):
             known = len(key)
             region, key, group = (np.concatenate([old, batch.column(name).to_numpy(zero_copy_only=False)])
                                   for old, name in ((region, "region"), (key, "key"), (group, "group")))
-            sig = np.concatenate([sig, np.frombuffer(b"".join(batch.column("turned").to_pylist()), dtype=np.uint8)
+            sig = np.concatenate([sig, np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8)
                                   .reshape(-1, VALUES)])
             found = []
             most, partner = np.full(len(key), least), np.full(len(key), -1)
@@ -118,23 +130,73 @@ def _compare_neighbours(threshold: float, best_only: bool):
     return run
 
 
-def candidate_pairs(signed: DataFrame, threshold: float, orders: range = range(ORDERS), best_only: bool = False) -> DataFrame:
-    """Pairs ``a < b`` of documents whose signatures say that they may reach the threshold.
+def _compare_blocks(percent: int):
+    """Links between different groups in two blocks of a region, as few as join the same documents."""
+    least = _least_agreement(percent / 100)
+
+    def run(rows: pa.Table) -> pa.Table:
+        key, group, block, low, high = (rows.column(c).to_numpy() for c in ("key", "group", "block", "low", "high"))
+        place = rows.column("place")[0].as_py()
+        sig = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, VALUES)
+        sets = rows.column("shingles").combine_chunks()
+        size = sets.value_lengths().to_numpy().astype(np.int64)
+        _, number, held_by = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Shingles that all documents have add the same to every pair, those of a single one nothing.
+        some = ((held_by > 1) & (held_by < len(key)))[number]
+        bounds = np.concatenate([[0], np.cumsum(some)])[np.concatenate([[0], np.cumsum(size)])]
+        number, start, length = number[some], bounds[:-1], np.diff(bounds)
+        in_all, present, group, links = np.count_nonzero(held_by == len(key)), np.zeros(len(held_by), dtype=bool), group.copy(), []
+        others = np.flatnonzero(block == high)
+        for i in np.flatnonzero(block == low):
+            j = others[group[others] != group[i]]
+            if low[0] == high[0]:
+                j = j[j > i]
+            equal = sig[j] == sig[i]
+            # One word per order. The sum holds eight counts of at most 32, one in each byte.
+            equal = equal.view(np.uint64)
+            near = equal.sum(axis=1).view(np.uint8).reshape(-1, 8).sum(axis=1) >= least
+            # Two documents that share a region in an earlier order are compared there.
+            j = j[near][~((equal[near, :place] & _SAME_PREFIX) == _SAME_PREFIX).any(axis=1)]
+            if not len(j):
+                continue
+            own = number[start[i]:start[i] + length[i]]
+            present[own] = True
+            hits = np.concatenate([[0], np.cumsum(present[number[ranges(start[j], length[j])]])])
+            present[own] = False
+            common = in_all + np.diff(hits[np.concatenate([[0], np.cumsum(length[j])])])
+            j = j[100 * common >= percent * (size[i] + size[j] - common)]
+            joined, first = np.unique(group[j], return_index=True)
+            links += [(key[i], key[x]) for x in j[first]]
+            group[np.isin(group, joined)] = group[i]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    ``signed`` has ``key, group, signature``; documents of one group aren't paired.
-    With ``best_only`` a document meets just the most similar of the neighbours before it in each order.
-    """
+    return run
+
+
+def _regions(signed: DataFrame, orders: range) -> DataFrame:
+    """``region, place, key, n_members`` of all regions that hold more than one group."""
     step = VALUES // ORDERS
-    regions = signed.select("key", F.explode(F.array(*[
+    regions = signed.select("key", "group", F.explode(F.array(*[
         F.struct(F.lit(i).alias("place"), F.xxhash64(F.lit(i), F.substring(F.col("signature"), i * step + 1, PREFIX)).alias("region"))
-        for i in orders])).alias("at")).select("key", "at.*")
+        for i in orders])).alias("at")).select("key", "group", "at.*")
     # Counted, not numbered by a window, so that a region with a large share of all documents isn't gathered in one task.
-    shared = regions.join(regions.groupBy("region").count().where("count > 1"), "region", "left_semi")
-    turned = shared.join(signed, "key").select("region", "key", "group", F.expr(
-        f"concat(substring(signature, place * {step} + 1), substring(signature, 1, place * {step}))").alias("turned"))
+    several = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n_members"), F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("region", "n_members")
+    return regions.drop("group").join(several, "region")
+
+
+def closest_pairs(signed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a < b`` of each document and the most similar of the neighbours before it, in a few orders.
+
+    ``signed`` has ``key, group, signature``; documents of one group aren't paired.
+    """
+    step = VALUES // ORDERS
+    turned = _regions(signed, FIRST_ORDERS).join(signed, "key").select("region", "key", "group", F.expr(
+        f"concat(substring(signature, place * {step} + 1), substring(signature, 1, place * {step}))").alias("signature"))
     # By range, so that a dense region is spread over tasks; its cuts differ from order to order.
-    ordered = turned.repartitionByRange("region", "turned").sortWithinPartitions("region", "turned", "key")
-    return ordered.mapInArrow(_compare_neighbours(threshold, best_only), "a long, b long").distinct()
+    ordered = turned.repartitionByRange("region", "signature").sortWithinPartitions("region", "signature", "key")
+    return ordered.mapInArrow(_compare_neighbours(threshold, best_only=True), "a long, b long").distinct()
 
 
 def _sets(words: int):
@@ -148,19 +210,43 @@ def _sets(words: int):
     return run
 
 
+def _sets_of(texts: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """``key, shingles`` of the texts with the given keys."""
+    involved = staged(keys.distinct(), "involved")
+    if involved.count() <= BROADCAST_KEYS:  # else Spark moves the texts to the keys
+        involved = F.broadcast(involved)
+    return staged(texts.join(involved, "key", "left_semi").mapInArrow(_sets(words), "key long, shingles array<long>"), "sets")
+
+
 def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) -> DataFrame:
     """The candidate pairs ``a, b`` whose full shingle sets reach the threshold."""
     pairs = staged(candidates, "pairs")
-    involved = staged(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "involved")
-    if involved.count() <= BROADCAST_KEYS:  # else Spark moves the texts to the keys
-        involved = F.broadcast(involved)
-    sets = staged(texts.join(involved, "key", "left_semi").mapInArrow(_sets(words), "key long, shingles array<long>"), "sets")
+    sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")), words)
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b") \
         .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("common"))
     return staged(both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b"), "links")
 
 
+def _links_between_groups(texts: DataFrame, signed: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links ``a, b`` that join all groups with similar documents in a common region.
+
+    ``signed`` has ``key, group, signature``.
+    """
+    regions = staged(_regions(signed, range(ORDERS)), "regions")
+    small = regions.where(F.col("n_members") <= NEIGHBOURS + 1).join(signed, "key").select("region", "key", "group", "signature")
+    pairs = small.repartition("region").sortWithinPartitions("region", "key") \
+        .mapInArrow(_compare_neighbours(percent / 100, best_only=False), "a long, b long").distinct()
+    crowded = regions.where(F.col("n_members") > NEIGHBOURS + 1)
+    blocks = F.ceil(F.col("n_members") / BLOCK)
+    members = crowded.withColumn("block", F.pmod(F.xxhash64("key"), blocks)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
+        .select("region", "place", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = members.join(signed, "key").join(_sets_of(texts, crowded.select("key"), words), "key") \
+        .groupBy("region", "low", "high").applyInArrow(_compare_blocks(percent), "a long, b long")
+    return _links(texts, pairs, percent, words).unionByName(staged(met, "crowded"))
+
+
 def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> DataFrame:
     """``key, n_shingles, component`` of keyed rows."""
     texts = rows.select("key", F.col("row")[text_column].cast("string").alias("text"))
@@ -171,10 +257,10 @@ def _grouped(rows: DataFrame, text_column: str, percent: int, words: int) -> Dat
     signed = staged(filled.groupBy(*same).agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "distinct")
     alone = signed.select("key", F.col("key").alias("group"), "signature")
     first = connected_components(rows.sparkSession, _links(
-        texts, candidate_pairs(alone, percent / 100, FIRST_ORDERS, best_only=True), percent, words))
-    joined = signed.join(first.withColumnRenamed("node", "key"), "key", "left") \
-        .select("key", F.coalesce("component", "key").alias("group"), "signature")
-    links = _links(texts, candidate_pairs(joined, percent / 100), percent, words)
+        texts, closest_pairs(alone, percent / 100), percent, words))
+    joined = staged(signed.join(first.withColumnRenamed("node", "key"), "key", "left")
+                    .select("key", F.coalesce("component", "key").alias("group"), "signature"), "joined")
+    links = _links_between_groups(texts, joined, percent, words)
     groups = connected_components(rows.sparkSession, links.unionByName(first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     # Written, so that adaptive execution can split the copies of a very common text over tasks.
     classes = staged(signed.select(*same, F.col("key").alias("node")).join(groups, "node", "left")
