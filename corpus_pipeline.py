@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts repeated passages out of texts; a document of which nothing is left goes."""
-    left = remove_repeated_lines(docs).where("n_removed_lines < n_lines")
+    left = remove_repeated_lines(docs).where("n_removed_lines = 0 OR text <> ''")
     changed = F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed).select(*docs.columns)
 

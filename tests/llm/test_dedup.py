@@ -67,6 +67,19 @@ def test_repeated_lines_match_brute_force(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines, r.key) for r in out.collect()} == expected
 
 
+def test_repeated_sentences_within_long_lines_go(spark):
+    """Made-up paragraphs of one line each that share three sentences, and two that share a short phrase."""
+    def prose(name: str, n: int) -> str:
+        return " ".join(f"{name} sentence {i} of nine words in all here." for i in range(n))
+
+    shared = prose("shared", 3)
+    rows = [(1, f"{prose('a', 2)} {shared} {prose('b', 2)}", "x"), (2, f"{prose('c', 2)} {shared} {prose('d', 1)}\nend", "x"),
+            (3, shared.replace(". ", ".\n"), "x"), (4, "No. No. No. One", "x"), (5, "No. No. No. Two", "x")]
+    out = {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {1: (rows[0][1], 1, 0), 2: (f"{prose('c', 2)} {prose('d', 1)}\nend", 2, 1), 3: ("", 3, 3),
+                   4: (rows[3][1], 1, 0), 5: (rows[4][1], 1, 0)}
+
+
 def shingles(text: str | None) -> frozenset:
     words = (text or "").split()
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()

@@ -52,7 +52,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the passages of three or more lines that an earlier one has."""
+    """Documents without the passages of three or more lines or sentences that an earlier one has."""
     return remove_repeated_lines(read_table(spark, folder, "documents"))
 
 
