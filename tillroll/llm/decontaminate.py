@@ -9,6 +9,9 @@ differ in at most 21 bits agree in at least one block; joining on (length, block
 pair. Shingle similarity of 0.8 puts fingerprints about 10 bits apart, with a spread of 3. The
 pairs are confirmed by the exact similarity of both texts: shingles weighted by how often they
 occur, shared weight over total weight.
+
+Items of fewer than five words have no such shingle; they are looked up among all windows of as
+many words and must match exactly.
 """
 
 from __future__ import annotations
@@ -67,12 +70,26 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """``key, item, best`` like ``_leaks``, for items of fewer words than a shingle."""
+    def windows(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda i: F.struct(
+            (i - 1).alias("first_word"), F.lit(n).alias("n_words"), F.xxhash64(F.slice("words", i, n)).alias("shingle")))
+
+    seen = texts.select("key", words_of(F.col("text")).alias("words")) \
+        .select("key", F.explode_outer(F.flatten(F.array(*[windows(n) for n in lengths]))).alias("window")).select("key", "window.*")
+    return seen.join(items.select("item", "n_words", F.col("item_shingles")[0].alias("shingle")), ["n_words", "shingle"]) \
+        .groupBy("key", "item").agg(F.max(F.struct(F.lit(1.0).alias("similarity"), (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+
+
 def _leaks(rows: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, least: float) -> DataFrame:
     """``key, item, best`` (similarity, minus the first word, words) of keyed rows."""
     # Words are a column of their own before shingles refer to them, so that a text is split once.
-    items = staged(benchmark.select(F.col(f"`{item_column}`").alias("item"), words_of(F.col(f"`{text_column}`").cast("string")).alias("words"))
+    all_items = staged(benchmark.select(F.col(f"`{item_column}`").alias("item"), words_of(F.col(f"`{text_column}`").cast("string")).alias("words"))
                    .where(F.size("words") > 0).distinct()
                    .select("item", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("item_shingles")), "items")
+    short, items = all_items.where(F.col("n_words") < SHINGLE), all_items.where(F.col("n_words") >= SHINGLE)
+    lengths = sorted(r.n_words for r in short.select("n_words").distinct().collect())
     parts = -(-(items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0) // BROADCAST_SHINGLES)
     texts = rows.select("key", F.col("row")[text_column].cast("string").alias("text"))
 
@@ -100,7 +117,8 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, text_column: str, item_column:
               ["n_words", "block"]) \
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
     alike = near.withColumn("similarity", similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= least)
-    return alike.groupBy("key", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+    found = alike.groupBy("key", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+    return found.unionByName(_short_leaks(texts, short, lengths)) if lengths else found
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -109,7 +127,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     One row per document and item: the most similar window, the first of equal ones. Words are compared in lower
     case without punctuation. Items and texts that are null or have no words match nothing; an
-    item of fewer than five words must match a whole document of as many. Repeated documents and
+    item of fewer than five words must occur word for word. Repeated documents and
     items are matched one by one; other columns are ignored. Either table may be empty.
     """
     rows = keyed(documents, id_column, text_column)
