@@ -9,8 +9,8 @@ are about. Everything is column expressions; texts without a digit or ``@`` are
 |---|---|
 | e-mail addresses | length, dots, the last part of the domain |
 | IPv4 addresses | four numbers from 0 to 255 |
-| dates, ``2021-03-28`` or ``28.03.2021`` | order and separators; a real date from 1900 to 2099 |
-| phone numbers with ``+`` | spaces, brackets and dashes |
+| dates, ``2021-03-28``, ``28.03.2021`` or ``03/28/2021`` | order and separators; a real date from 1900 to 2099 |
+| phone numbers with ``+``, or like ``(743) 555-3824`` | spaces, brackets and dashes |
 | numbers of 13 to 19 digits | groups, and whether the check digit (Luhn) is right |
 | social security numbers | dashes |
 | keys, tokens and passwords | length and kinds of characters |
@@ -18,6 +18,8 @@ are about. Everything is column expressions; texts without a digit or ``@`` are
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,15 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "date": rf"(?<![\d-]){_YEAR}([-/.]){_MONTH}\1{_DAY}(?![\d-])",
     "day_first": rf"(?<![\d.]){_DAY}([-/.]){_MONTH}\2{_YEAR}(?!\d)",
+    "month_first": rf"(?<![\d.]){_MONTH}([-/.]){_DAY}\3{_YEAR}(?!\d)",
     "phone": r"\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\d)",
     "number": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "national_phone": r"(?:\(\d{3}\) ?|(?<!\d)(?<!\d[ .-])\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)",
 }
 ANY = "|".join(PATTERNS.values())
+# Days after the twelfth, as month and day: only these tell that the month comes first.
+_LATE_DAYS = [f"{d:%m%d}" for d in (date(2001, 1, 1) + timedelta(i) for i in range(365)) if d.day > 12]
 
 
 def _shift(text: Column, digest: Column) -> Column:
@@ -128,16 +134,28 @@ def _date(value: Column, key: str, year_first: bool) -> Column:
         .when(in_leap_year, written(leap, month, day)).otherwise(value)
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """Like ``_date``, among the dates that can't be read with the day first."""
+    days = F.split(F.lit(" ".join(_LATE_DAYS)), " ")
+    year, mark = F.substring(value, 7, 4).cast("int"), F.substring(value, 3, 1)
+    day = F.concat(F.substring(value, 1, 2), F.substring(value, 4, 2))
+    new = _numbers(year - 1900, F.array_position(days, day) - 1, (200, len(_LATE_DAYS)), key, "month_first")
+    moved = F.get(days, new[1].cast("int"))
+    leap = 1904 + 4 * _numbers(F.floor((year - 1904) / 4), F.lit(0), (49, 1), key, "leap")[0]
+    return F.when(F.array_contains(days, day), F.concat(F.substring(moved, 1, 2), mark, F.substring(moved, 3, 2), mark, (1900 + new[0]).cast("string"))) \
+        .when((day == "0229") & (year % 4 == 0) & (year != 1900), F.concat(F.substring(value, 1, 6), leap.cast("string"))).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that a pattern found."""
     def is_a(kind: str) -> Column:
-        return value.rlike("^(?:" + PATTERNS[kind].replace(r"\2", r"\1") + ")$")
+        return value.rlike("^(?:" + PATTERNS[kind].replace(r"\2", r"\1").replace(r"\3", r"\1") + ")$")
 
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     email = F.concat(permute(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key, "email"), ending)
     return F.when(value.contains("@") & is_a("email"), email).when(is_a("ip"), _ip(value, key)) \
         .when(is_a("date"), _date(value, key, True)).when(is_a("day_first"), _date(value, key, False)) \
-        .when(is_a("number"), _number(value, key)).otherwise(permute(value, key, "other"))
+        .when(is_a("month_first"), _month_first(value, key)).when(is_a("number"), _number(value, key)).otherwise(permute(value, key, "other"))
 
 
 def pseudonymise(documents: DataFrame, key: str, text_column: str = "text", count_column: str = "n_replaced") -> DataFrame:
