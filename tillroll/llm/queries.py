@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.centroids import cluster_vectors, with_centroid_digests
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.near_dedup import near_duplicates
@@ -69,3 +70,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among 40, how tight the clusters are, and a checksum of their centroids."""
+    return with_centroid_digests(cluster_vectors(read_table(spark, folder, "embeddings")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,28 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage where rows are used more than once: a lost executor costs no more than
     the tasks after this point. The shuffle files behind the table are removed once it is written.
     """
-    path = job_folder(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    with _shuffles_removed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return StagedTable.write(df, name).rows
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """A staged table and its folder, for jobs that replace one by the next in turns."""
+
+    rows: DataFrame
+    path: str
+
+    @classmethod
+    def write(cls, df: DataFrame, name: str) -> StagedTable:
+        path = job_folder(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+        with _shuffles_removed(df.sparkSession):
+            df.write.parquet(path)
+        return cls(df.sparkSession.read.schema(df.schema).parquet(path), path)
+
+    def delete(self) -> None:
+        """Removes the folder that :meth:`write` made, once nothing reads it any more."""
+        spark = self.rows.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
