@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.centroids import cluster_vectors, with_centroid_digests
 from tillroll.llm.decontaminate import find_leaks
+from tillroll.llm.licences import find_licences, licence_summary
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.neighbours import nearest_neighbours
@@ -75,3 +76,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's cluster among 40, how tight the clusters are, and a checksum of their centroids."""
     return with_centroid_digests(cluster_vectors(read_table(spark, folder, "embeddings")))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names, and where the plain phrases stand."""
+    return licence_summary(find_licences(read_table(spark, folder, "documents").select("doc_id", "text")))
