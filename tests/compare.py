@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
-RAW_TABLES = ("legacy_users", "card_pages", "store_responses", "product_sheet", "order_times", "order_rows")
+RAW_TABLES = ("legacy_users", "card_pages", "store_responses", "product_sheet", "order_times", "order_rows",
+              "product_sheet_later", "order_times_later", "order_rows_later")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Runs ``sql`` in DuckDB with every raw table registered as a view under its name."""
+    """Runs ``sql`` in DuckDB with every raw table at hand registered as a view under its name."""
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (t for t in RAW_TABLES if os.path.exists(f"{source_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

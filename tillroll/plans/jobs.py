@@ -19,7 +19,7 @@ from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_pr
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
 from tillroll.sources.raw import RawSources
-from tillroll.sources.schemas import ORDER_ROWS, RAW_SCHEMAS, STORE_RESPONSES
+from tillroll.sources.schemas import ORDER_ROWS, ORDER_TIMES, RAW_SCHEMAS, STORE_RESPONSES
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.tables import read_stream
 
@@ -339,6 +339,14 @@ def stream_orders_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.run_orders_to_fact(spark, rows, f"{folder}/orders_table", f"{folder}/checkpoint")
 
 
+def stream_match_orders_to_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with their sale instants, both streamed in."""
+    folder = _stream_folder(spark, source_dir, "match_orders_to_times")
+    rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
+    times = read_stream(spark, source_dir, "order_times", ORDER_TIMES)
+    return streams.run_match_orders_to_times(spark, rows, times, folder, f"{folder}/checkpoint")
+
+
 def stream_sales_by_store_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = _stream_folder(spark, source_dir, "sales_by_store_hour")
     rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)

@@ -394,6 +394,29 @@ FROM facts GROUP BY ROLLUP (country_code, store_type, year)""")
 SALE_TIMESTAMPS_SQL = _with("""
 SELECT date_uuid, """ + _sale_ts("year", "month", "day", '"timestamp"') + """ AS sale_ts FROM pub_dates""")
 
+ORDERS_WITH_TIMES_SQL = _with("SELECT o.level_0, o.date_uuid, " + _sale_ts("year", "month", "day", '"timestamp"') + """ AS sale_ts
+FROM clean_orders o LEFT JOIN v_dates d ON o.date_uuid = d.date_uuid""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, bought AS (SELECT DISTINCT user_uuid, product_code FROM clean_orders WHERE user_uuid IS NOT NULL AND product_code IS NOT NULL),
+pairs AS (SELECT a.product_code, b.product_code AS other_code, count(*) AS shared_buyers
+          FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code <> b.product_code GROUP BY ALL)
+SELECT product_code, CAST(rank AS INTEGER) AS rank, other_code, shared_buyers FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY shared_buyers DESC, other_code) AS rank FROM pairs)
+WHERE rank <= 10""")
+
+CARD_NUMBER_CHECKSUMS_SQL = _with("""
+, numbers AS (SELECT DISTINCT card_provider, card_number FROM clean_cards),
+judged AS (
+  SELECT *, NOT coalesce(regexp_full_match(card_number, '[0-9]+') AND list_sum(list_transform(
+    generate_series(1, length(card_number)), i -> CASE
+      WHEN i % 2 = 1 THEN ascii(card_number[length(card_number) - i + 1]) - 48
+      ELSE [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][ascii(card_number[length(card_number) - i + 1]) - 47] END)) % 10 = 0, false) AS fails
+  FROM numbers)
+SELECT card_provider, card_number, fails, count(*) OVER p AS provider_numbers,
+       CAST(count(*) FILTER (fails) OVER p AS BIGINT) AS provider_failures
+FROM judged WINDOW p AS (PARTITION BY card_provider)""")
+
 DAILY_SALES_SQL = _with(f"""
 SELECT sale_date, count(*) AS order_rows, CAST(sum(product_quantity) AS BIGINT) AS units, {_SALES_F} AS total_sales
 FROM dated GROUP BY sale_date""")
@@ -694,4 +717,7 @@ ORACLE_SQL: dict[str, str] = {
     "backfill_dimensions": BACKFILL_DIMENSIONS_SQL,
     "dimension_coverage": DIMENSION_COVERAGE_SQL,
     "cleaning_audit": CLEANING_AUDIT_SQL,
+    "stream_match_orders_to_times": ORDERS_WITH_TIMES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "card_number_checksums": CARD_NUMBER_CHECKSUMS_SQL,
 }

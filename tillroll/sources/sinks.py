@@ -47,6 +47,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling job wrote in this run and that nothing reads any more."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Creates or replaces the table at ``path`` with the rows of ``df``."""
     df.write.mode("overwrite").format(fmt).save(path)
