@@ -326,7 +326,7 @@ def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 # Version of the stream jobs' state layout; a new layout starts from fresh folders.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
