@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics, estimates, linkage, models, quality, reports
 from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, rejected_cards
+from tillroll.plans.incremental import Delivery, record_sources, update_warehouse
 from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform, new_build_id
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
@@ -167,6 +168,33 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, RawSources(spark, source_dir), root, build_id=stopped)
 
 
+# Later deliveries: the table that brings them, and what they do to which source.
+REPLACED_BY = {"product_sheet": "product_sheet_later"}
+ADDED_BY = {"order_times": "order_times_later", "order_rows": "order_rows_later"}
+
+
+def later_delivery(spark: SparkSession, source_dir: str) -> Delivery:
+    """The deliveries that lie beside the first ones in ``source_dir``."""
+    def read(names: dict[str, str]) -> dict[str, DataFrame]:
+        return {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{later}.parquet")
+                for name, later in names.items()}
+
+    return Delivery(replaced=read(REPLACED_BY), added=read(ADDED_BY))
+
+
+def warehouse_incremental_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the star over the first deliveries, then brings it up to date with the later ones.
+
+    The updated star has a place of its own, so reports over the first deliveries stay as they are.
+    """
+    sources, root = RawSources(spark, source_dir), f"{warehouse_root(spark, source_dir)}/updated"
+    build = f"-{_source_fingerprint(spark, source_dir)}"
+    if sinks.latest_manifest(spark, root, build) is None:
+        _build(spark, sources, root, build_id=new_build_id() + build)
+    record_sources(spark, sources, list(REPLACED_BY), root, build)
+    return update_warehouse(spark, sources, later_delivery(spark, source_dir), root, suffix=build)
+
+
 # ---------------------------------------------------------------- the nine questions
 
 REPORTS = {

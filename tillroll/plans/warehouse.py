@@ -24,7 +24,7 @@ from tillroll.functions.text import bounded_text
 from tillroll.operators.keys import (ForeignKey, bad_primary_keys, foreign_key_violations,
                                      rows_with_bad_key, rows_with_valid_key, stub_rows,
                                      unique_rows_after_merging_copies)
-from tillroll.operators.rows import conform_to_schema, union_by_name
+from tillroll.operators.rows import union_by_name
 from tillroll.plans.cleaning import Cleaned
 from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources
@@ -175,9 +175,9 @@ class Star:
         paths = sinks.published_paths(spark, root, suffix)
 
         def reader(name: str) -> Callable[[], DataFrame]:
-            return lambda: spark.read.parquet(paths[name])
+            return lambda: spark.read.parquet(*paths[name])
 
-        return cls(orders=spark.read.parquet(paths[FACT]),
+        return cls(orders=spark.read.parquet(*paths[FACT]),
                    dims={name: reader(name) for name in DIMENSION_KEYS})
 
     def register_views(self) -> None:
@@ -240,6 +240,46 @@ def new_build_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def quarantined_keys(staged: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the cleaned dimensions whose key is null or repeated, as JSON."""
+    return union_by_name(*[
+        rows_with_bad_key(df, DIMENSION_KEYS[name]).select(
+            F.lit(name).alias("table_name"), F.col(DIMENSION_KEYS[name]).cast("string").alias("key_value"),
+            F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, df in staged.items()])
+
+
+def publish_dimension(spark: SparkSession, fk: ForeignKey, cleaned: DataFrame, orders: DataFrame, path: str) -> list[str]:
+    """Writes a dimension's valid rows, then the stubs that ``orders`` need beside them; returns both folders."""
+    rows = sinks.stage(spark, rows_with_valid_key(cleaned, fk.dimension_key), f"{path}/rows")
+    sinks.stage(spark, stub_rows(orders, fk.fact_column, rows, fk.dimension_key), f"{path}/stubs")
+    return [f"{path}/rows", f"{path}/stubs"]
+
+
+def verify_keys(orders: DataFrame, dims: dict[str, DataFrame]) -> None:
+    """Raises an error if a key of ``dims`` is null or repeated, or ``orders`` name a key they lack."""
+    primary = [bad_primary_keys(df, DIMENSION_KEYS[name]).select(F.lit(name).alias("table_name")) for name, df in dims.items()]
+    foreign = foreign_key_violations(orders, dims, [fk for fk in FOREIGN_KEYS if fk.dimension in dims])
+    if union_by_name(*primary, foreign.select(F.col("fact_column").alias("table_name"))).limit(1).count():
+        raise ValueError("key checks failed; nothing was published")
+
+
+def commit_build(spark: SparkSession, plan: BuildPlan, paths: dict[str, list[str]],
+                 known_counts: dict[str, int] | None = None) -> dict[str, int]:
+    """Makes the written folders the published star, registers it and returns the rows per table.
+
+    Folders of an earlier build come with their ``known_counts`` and aren't read again.
+    """
+    known = known_counts or {}
+    entries = [(name, path, known[path] if path in known else spark.read.parquet(path).count())
+               for name in STAR_TABLES for path in paths[name]]
+    # A committed manifest is never written again, so readers always find one.
+    if not sinks.is_complete(spark, f"{plan.root}/_manifests/build={plan.build_id}"):
+        sinks.write_manifest(spark, plan.root, plan.build_id, entries)
+    Star.read(spark, plan.root).register_views()
+    return {name: sum(n for table, _, n in entries if table == name) for name in STAR_TABLES}
+
+
 def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
                     build_id: str | None = None,
                     after_step: Callable[[str], None] | None = None) -> DataFrame:
@@ -247,61 +287,30 @@ def build_warehouse(spark: SparkSession, sources: RawSources, root: str,
 
     Steps, each written once and reused when the build is run again with the same ``build_id``:
     stage every cleaned table (the fact straight into its published folder, so it is written
-    once); quarantine dimension rows with null or repeated keys; stage the
-    stubs for orphan fact keys; verify primary and foreign keys on the staged result; write each
-    published table to its own folder; commit with a manifest. A stopped build resumes from its
-    last completed step, and since stubs are staged as a table before they are published, no
-    stub is ever appended twice. Returns ``table_name, row_count`` per published table and
-    registers the tables as temporary views.
+    once); quarantine dimension rows with null or repeated keys; write each dimension's valid rows
+    and then, beside them, a stub for every orphan fact key; verify primary and foreign keys on the
+    written tables; commit with a manifest. A stopped build resumes from its last completed step,
+    and since stubs have a folder of their own, no stub is ever appended twice. Returns
+    ``table_name, row_count`` per published table and registers the tables as temporary views.
     """
     plan = BuildPlan(root.rstrip("/"), build_id or new_build_id())
     hook = after_step or (lambda step: None)
     cleaned = Cleaned(sources)
 
-    # The fact is written once, straight into its published folder: it is most of the data, and
-    # it needs no key rewrite, so staging it elsewhere would copy it twice.
-    staged = {FACT: sinks.stage(spark, cleaned.orders, plan.published(FACT))}
-    for name, df in cleaned_dimensions(cleaned).items():
-        staged[name] = sinks.stage(spark, df, plan.staged(name))
+    # The fact is most of the data and needs no key rewrite, so it is written once, in its published place.
+    orders = sinks.stage(spark, cleaned.orders, plan.published(FACT))
+    staged = {name: sinks.stage(spark, df, plan.staged(name)) for name, df in cleaned_dimensions(cleaned).items()}
     hook("staged")
-
-    quarantine = union_by_name(*[
-        rows_with_bad_key(staged[name], key).select(
-            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
-            F.to_json(F.struct(*staged[name].columns)).alias("row"))
-        for name, key in DIMENSION_KEYS.items()])
-    sinks.stage(spark, quarantine, plan.staged("quarantine_keys"))
+    sinks.stage(spark, quarantined_keys(staged), plan.staged("quarantine_keys"))
     hook("quarantined")
 
-    valid = {fk.dimension: rows_with_valid_key(staged[fk.dimension], fk.dimension_key) for fk in FOREIGN_KEYS}
-    # Every dimension's stubs in one staged table, written by one job.
-    stubs = sinks.stage(spark, backfill_stubs(staged[FACT], staged), plan.staged("stubs"))
-    final = {FACT: staged[FACT]}
+    paths = {FACT: [plan.published(FACT)]}
     for fk in FOREIGN_KEYS:
-        keys = stubs.where(F.col("table_name") == F.lit(fk.dimension)).select(
-            F.col("key_value").alias(fk.dimension_key))
-        final[fk.dimension] = valid[fk.dimension].unionByName(conform_to_schema(keys, valid[fk.dimension].schema))
+        paths[fk.dimension] = publish_dimension(spark, fk, staged[fk.dimension], orders, plan.published(fk.dimension))
+        hook(f"published:{fk.dimension}")
     hook("backfilled")
-
-    dims = {n: final[n] for n in DIMENSION_KEYS}
-    problems = primary_key_violations(dims).select(F.lit("primary").alias("check")).unionByName(
-        fact_key_violations(final[FACT], dims).select(F.lit("foreign").alias("check")))
-    if problems.limit(1).count():
-        raise ValueError("key checks failed; nothing was published")
+    verify_keys(orders, {name: spark.read.parquet(*paths[name]) for name in DIMENSION_KEYS})
     hook("verified")
-
-    entries = []
-    for name in STAR_TABLES:
-        path = plan.published(name)
-        if not sinks.is_complete(spark, path):
-            sinks.replace_table(final[name], path)
-        entries.append((name, path, spark.read.parquet(path).count()))
-        hook(f"published:{name}")
-    # A committed manifest is never written again, so readers always find one.
-    if not sinks.is_complete(spark, f"{plan.root}/_manifests/build={plan.build_id}"):
-        sinks.write_manifest(spark, plan.root, plan.build_id, entries)
+    counts = commit_build(spark, plan, paths)
     hook("committed")
-
-    Star.read(spark, plan.root).register_views()
-    counts = [(name, n) for name, _, n in entries]
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")

@@ -1,6 +1,6 @@
 """Sinks: replacing tables, staging intermediate results and publishing atomically.
 
-A published table is a versioned folder ``<root>/<table>/build=<id>`` plus a manifest written
+A published table is one or more versioned folders ``<root>/<table>/build=<id>`` plus a manifest written
 last: the manifest is one small file, so it appears at once, and readers always resolve tables
 through the newest complete manifest. A half-written build is therefore never visible, and the
 previous build stays readable until the new manifest lands.
@@ -77,7 +77,7 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def write_manifest(spark: SparkSession, root: str, build_id: str,
                    entries: list[tuple[str, str, int]]) -> None:
-    """Commits a build: one manifest file naming every table's folder and row count."""
+    """Commits a build: one manifest file naming every table's folders and their row counts."""
     rows = [(build_id, name, path, int(n)) for name, path, n in entries]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
     manifest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifests/build={build_id}")
@@ -118,15 +118,19 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def unfinished_build(spark: SparkSession, root: str, suffix: str) -> str | None:
     """The newest build under ``root`` whose id ends in ``suffix`` and that has no manifest yet."""
     root = root.rstrip("/")
-    done = set(list_children(spark, f"{root}/_manifests"))
+    manifests = f"{root}/_manifests"
+    done = {n for n in list_children(spark, manifests) if is_complete(spark, f"{manifests}/{n}")}
     begun = {n for table in list_children(spark, root) if table != "_manifests"
              for n in list_children(spark, f"{root}/{table}") if n.startswith("build=") and n.endswith(suffix)}
     return max(begun - done, default="build=").removeprefix("build=") or None
 
 
-def published_paths(spark: SparkSession, root: str, suffix: str = "") -> dict[str, str]:
-    """Table name -> folder of the newest published build whose id ends in ``suffix``."""
+def published_paths(spark: SparkSession, root: str, suffix: str = "") -> dict[str, list[str]]:
+    """Table name -> folders that make up the table in the newest published build whose id ends in ``suffix``."""
     manifest = latest_manifest(spark, root, suffix)
     if manifest is None:
         raise FileNotFoundError(f"no published build under {root}")
-    return {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
+    paths: dict[str, list[str]] = {}
+    for r in manifest.orderBy("table_name", "path").collect():
+        paths.setdefault(r["table_name"], []).append(r["path"])
+    return paths
