@@ -10,13 +10,19 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, estimates, linkage, models, quality, reports
-from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, rejected_cards
+from tillroll.operators.rows import union_by_name
+from tillroll.plans import analytics, baskets, estimates, history, linkage, models, quality, reports
+from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, kept_products, rejected_cards
 from tillroll.plans.incremental import Delivery, record_sources, update_warehouse
-from tillroll.plans.warehouse import Star, build_warehouse as _build, conform_products as _conform, new_build_id
+from tillroll.plans.publishing import pseudonymous_star
+from tillroll.plans.typed import load_typed_table
+from tillroll.plans.warehouse import FACT, FOREIGN_KEYS, Star, cleaned_dimensions, new_build_id, publish_dimension
+from tillroll.plans.warehouse import build_warehouse as _build, conform_products as _conform
 from tillroll.session import job_folder
 from tillroll.sources import documents, sinks, store_api
 from tillroll.sources.raw import RawSources
@@ -37,6 +43,14 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star.derive(_cleaned(spark, source_dir), with_index=False)
 
 
+def _published_star(spark: SparkSession, source_dir: str) -> Star:
+    """The star as published from the present sources, built first if it isn't."""
+    root, build = warehouse_root(spark, source_dir), "-" + _source_fingerprint(spark, source_dir)
+    if sinks.latest_manifest(spark, root, build) is None:
+        build_warehouse(spark, source_dir)
+    return Star.read(spark, root, build)
+
+
 def source_key(source_dir: str) -> str:
     """A short stable name for a source folder, used to keep its jobs' tables apart."""
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
@@ -136,7 +150,69 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backfill_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.backfill_dimensions(_cleaned(spark, source_dir))
+    """Writes the five dimensions with a stub for every orphan fact key; returns the stubs."""
+    cleaned = _cleaned(spark, source_dir)
+    parts = []
+    for fk in FOREIGN_KEYS:
+        table = f"{tables_root(spark, source_dir)}/{fk.dimension}/version={new_build_id()}"
+        folders = publish_dimension(spark, fk, cleaned_dimensions(cleaned)[fk.dimension], cleaned.orders, table)
+        parts.append(spark.read.parquet(folders[1]).select(F.lit(fk.dimension).alias("table_name"),
+                                                           F.col(fk.dimension_key).alias("key_value")))
+    return union_by_name(*parts)
+
+
+def written_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The newest complete version of a table that the jobs over ``source_dir`` wrote."""
+    folder = f"{tables_root(spark, source_dir)}/{name}"
+    versions = [v for v in sinks.list_children(spark, folder) if v.startswith("version=")]
+    for version in sorted(versions, reverse=True):
+        path = f"{folder}/{version}"
+        if sinks.is_complete(spark, path):
+            return spark.read.parquet(path)
+        # The stubs of a backfilled dimension are written last.
+        if sinks.is_complete(spark, f"{path}/stubs"):
+            return spark.read.parquet(f"{path}/rows", f"{path}/stubs")
+    raise FileNotFoundError(f"no job has written {name}")
+
+
+def load_typed_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the six cleaned tables in their warehouse types; rows that don't fit go to quarantine tables."""
+    cleaned, version = _cleaned(spark, source_dir), new_build_id()
+    tables = {FACT: cleaned.orders, **cleaned_dimensions(cleaned)}
+    root = tables_root(spark, source_dir)
+    rows = [load_typed_table(df, name, f"{root}/typed_{name}/version={version}", f"{root}/quarantine_typed_{name}/version={version}")
+            for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name STRING, rows_loaded BIGINT, rows_refused BIGINT, values_cut BIGINT")
+
+
+def card_number_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.card_number_checksums(_cleaned(spark, source_dir).cards)
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of every product over both deliveries of the sheet; ambiguous rows go to a quarantine table."""
+    sheets = [RawSources(spark, source_dir).product_sheet, later_delivery(spark, source_dir).replaced["product_sheet"]]
+    versions, refused = None, []
+    for delivery, sheet in enumerate(sheets, start=1):
+        products = _conform(kept_products(sheet))
+        refused.append(history.ambiguous_products(products).withColumn("delivery", F.lit(delivery)))
+        versions = history.first_history(products, delivery) if versions is None else \
+            history.with_delivery(versions, products, delivery)
+    _written(spark, source_dir, "quarantine_products", union_by_name(*refused))
+    return _written(spark, source_dir, "product_history", versions)
+
+
+def publish_pseudonymous_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes a copy of the published star without personal data; returns its fact table.
+
+    Set the secret as ``spark.tillroll.referenceSecret`` to get the same references in every run; without
+    it each run uses a new random one.
+    """
+    star = _published_star(spark, source_dir)
+    secret = spark.conf.get("spark.tillroll.referenceSecret", None) or secrets.token_hex(32)
+    tables = {name: _written(spark, source_dir, f"pseudonymous_{name}", df)
+              for name, df in pseudonymous_star(star, secret).items()}
+    return tables[FACT]
 
 
 def dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,6 +427,21 @@ def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.stores_without_sales(c.stores, c.orders)
 
 
+# ---------------------------------------------------------------- cross-selling
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(baskets.purchases(_cleaned(spark, source_dir).orders))
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products per buying user; how well they foretell hidden purchases goes to a table of its own."""
+    star = _star(spark, source_dir)
+    bought = baskets.purchases(star.orders)
+    available = star.lookup("dim_products").where("still_available").select("product_code")
+    _written(spark, source_dir, "recommendation_quality", baskets.recommendation_quality(bought, available))
+    return baskets.recommend_products(bought, available)
+
+
 # ---------------------------------------------------------------- streams
 
 # Version of the stream jobs' state layout; a new layout starts from fresh folders.

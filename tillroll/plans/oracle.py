@@ -409,7 +409,7 @@ CARD_NUMBER_CHECKSUMS_SQL = _with("""
 , numbers AS (SELECT DISTINCT card_provider, card_number FROM clean_cards),
 judged AS (
   SELECT *, NOT coalesce(regexp_full_match(card_number, '[0-9]+') AND list_sum(list_transform(
-    generate_series(1, length(card_number)), i -> CASE
+    generate_series(1, length(card_number)), lambda i: CASE
       WHEN i % 2 = 1 THEN ascii(card_number[length(card_number) - i + 1]) - 48
       ELSE [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][ascii(card_number[length(card_number) - i + 1]) - 47] END)) % 10 = 0, false) AS fails
   FROM numbers)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import within_smallint
@@ -111,3 +111,25 @@ def land_raw_sources(spark: SparkSession, sources: RawSources, root: str) -> Dat
         sinks.replace_table(sources.table(name), path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "source STRING, rows BIGINT")
+
+
+def card_number_checksums(cards: DataFrame) -> DataFrame:
+    """Every card number with whether it fails the Luhn check, and how many of its provider's do.
+
+    ``card_provider, card_number, fails, provider_numbers, provider_failures``. Anything but digits fails.
+    """
+    digits = F.reverse(F.filter(F.split("card_number", ""), lambda c: c != ""))
+
+    def worth(digit: Column, place: Column) -> Column:
+        doubled = 2 * digit.cast("int")
+        return F.when(place % 2 == 0, digit.cast("int")).otherwise(F.when(doubled > 9, doubled - 9).otherwise(doubled))
+
+    total = F.aggregate(F.transform(digits, worth), F.lit(0), lambda a, b: a + b)
+    passes = F.when(full_match(F.col("card_number"), "[0-9]+"), total % 10 == 0)
+    numbers = cards.select("card_provider", "card_number").distinct() \
+        .withColumn("fails", ~F.coalesce(passes, F.lit(False)))
+    # Counted by aggregation and joined back, so a provider with most cards isn't gathered in one task.
+    providers = numbers.groupBy(F.col("card_provider").alias("provider")).agg(
+        F.count(F.lit(1)).alias("provider_numbers"), F.count_if("fails").alias("provider_failures"))
+    return numbers.join(providers, F.col("card_provider").eqNullSafe(F.col("provider"))) \
+        .select("card_provider", "card_number", "fails", "provider_numbers", "provider_failures")

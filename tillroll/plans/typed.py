@@ -7,7 +7,7 @@ cannot take them. In strict mode one offending value fails the job, as a typed l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import bounded_text, full_match
@@ -96,3 +96,41 @@ def type_violations(df: DataFrame, table: str, row_ref: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def typed_rows(df: DataFrame, table: str) -> DataFrame:
+    """``df`` in the warehouse types of ``table``, with ``_refused`` and ``_cut``.
+
+    ``_refused`` names the columns whose value doesn't fit, ``_cut`` counts the values that lost characters.
+    """
+    spec = WAREHOUSE_TYPES[table]
+    cols, bad, cut = [], [], []
+    for name in df.columns:
+        if name not in spec:
+            cols.append(F.col(name))
+            continue
+        value, unfit = _typed(F.col(name), spec[name])
+        cols.append(value.alias(name))
+        bad.append(F.when(unfit, F.lit(name)))
+        if spec[name][0] == "varchar":
+            cut.append(F.coalesce((F.length(name) > spec[name][1]).cast("int"), F.lit(0)))
+    return df.select(*cols, F.array_compact(F.array(*bad)).alias("_refused"), sum(cut, F.lit(0)).alias("_cut"),
+                     F.to_json(F.struct(*df.columns)).alias("_row"))
+
+
+def load_typed_table(df: DataFrame, table: str, path: str, quarantine: str) -> tuple[str, int, int, int]:
+    """Writes the rows that fit to ``path`` and the others, as JSON with the columns at fault, to ``quarantine``.
+
+    Returns the table's name, the rows loaded and refused, and how many values of loaded rows were cut. These are
+    counted while the rows are written.
+    """
+    fits = F.size("_refused") == 0
+    seen = Observation()
+    rows = typed_rows(df, table).observe(seen, F.count_if(fits).alias("loaded"), F.count_if(~fits).alias("refused"),
+                                         F.coalesce(F.sum(F.when(fits, F.col("_cut"))), F.lit(0)).alias("cut"))
+    rows.where(fits).drop("_refused", "_cut", "_row").write.mode("overwrite").parquet(path)
+    # Most loads refuse nothing; then the quarantine is written empty without another pass.
+    refused = typed_rows(df, table).where(~fits) if seen.get["refused"] else rows.limit(0)
+    refused.select(F.lit(table).alias("table_name"), F.col("_refused").alias("columns"),
+                                              F.col("_row").alias("row")).write.mode("overwrite").parquet(quarantine)
+    return table, seen.get["loaded"], seen.get["refused"], seen.get["cut"]
