@@ -70,6 +70,17 @@ def test_orders_to_fact_after_restart(spark, small, scratch):
                        [tuple(r) for r in expected.collect()]) == []
 
 
+def test_streams_write_the_tables_that_other_jobs_read(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    jobs.stream_orders_to_fact(spark, source)
+    streamed = jobs.written_table(spark, source, "orders_table")
+    expected = jobs.clean_orders(spark, source)
+    assert sorted(map(str, streamed.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+    jobs.stream_store_responses_upsert(spark, source)
+    landed = jobs.written_table(spark, source, jobs.LANDED_STORES)
+    assert sorted(map(str, landed.collect())) == sorted(map(str, jobs.ingest_store_responses(spark, source).collect()))
+
+
 def test_channel_totals_after_restart(spark, small, scratch):
     star = Star.derive(Cleaned(RawSources(spark, small)), with_index=False)
 

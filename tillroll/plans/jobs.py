@@ -61,6 +61,11 @@ def tables_root(spark: SparkSession, source_dir: str) -> str:
     return job_folder(spark, "tables", source_key(source_dir))
 
 
+# Sorts after every build id.
+STREAMED = "streamed"
+LANDED_STORES = "landed_stores"
+
+
 def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Writes ``df`` as a new version of table ``name`` and returns the written rows.
 
@@ -89,7 +94,7 @@ def ingest_store_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages the raw responses once, quarantines non-object answers, lands one row per store."""
     staged = _written(spark, source_dir, "raw_store_responses", RawSources(spark, source_dir).store_responses)
     _written(spark, source_dir, "quarantine_store_answers", store_api.rejected_successes(staged))
-    return store_api.land_store_rows(staged)
+    return _written(spark, source_dir, LANDED_STORES, store_api.land_store_rows(staged))
 
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +172,8 @@ def written_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     versions = [v for v in sinks.list_children(spark, folder) if v.startswith("version=")]
     for version in sorted(versions, reverse=True):
         path = f"{folder}/{version}"
-        if sinks.is_complete(spark, path):
+        # Spark's file sink keeps its own log of finished batches instead of a marker.
+        if sinks.is_complete(spark, path) or sinks.path_exists(spark, f"{path}/_spark_metadata"):
             return spark.read.parquet(path)
         # The stubs of a backfilled dimension are written last.
         if sinks.is_complete(spark, f"{path}/stubs"):
@@ -453,9 +459,11 @@ def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def stream_orders_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends order rows to the fact table; from the first run on, the streamed version is the one that counts."""
     folder = _stream_folder(spark, source_dir, "orders_to_fact")
     rows = read_stream(spark, source_dir, "order_rows", ORDER_ROWS)
-    return streams.run_orders_to_fact(spark, rows, f"{folder}/orders_table", f"{folder}/checkpoint")
+    table = f"{tables_root(spark, source_dir)}/{FACT}/version={STREAMED}-{STREAM_STATE_VERSION}"
+    return streams.run_orders_to_fact(spark, rows, table, f"{folder}/checkpoint")
 
 
 def stream_match_orders_to_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -486,9 +494,11 @@ def stream_orphan_key_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_store_responses_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brings the landed store table up to date with the answers that arrived since the last run."""
     folder = _stream_folder(spark, source_dir, "store_responses_upsert")
     responses = read_stream(spark, source_dir, "store_responses", STORE_RESPONSES)
-    return streams.run_store_responses_upsert(spark, responses, folder, f"{folder}/checkpoint")
+    rows = streams.run_store_responses_upsert(spark, responses, folder, f"{folder}/checkpoint")
+    return _written(spark, source_dir, LANDED_STORES, rows)
 
 
 def stream_user_sale_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
