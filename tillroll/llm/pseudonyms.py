@@ -18,6 +18,7 @@ are about. Everything is column expressions; texts without a digit or ``@`` are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,16 @@ ROUNDS = 8
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
 # In order: where several fit at one place, the first one counts.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A run of such characters is tried once, from its start, and never in parts: long ones stay cheap.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=\b(?:password|passwd|secret|api_key)=)[^\s\"']+|\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,64}\b|\b[0-9A-F]{32,64}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "date": rf"(?<![\d-]){_YEAR}([-/.]){_MONTH}\1{_DAY}(?![\d-])",
     "day_first": rf"(?<![\d.]){_DAY}([-/.]){_MONTH}\2{_YEAR}(?!\d)",
     "month_first": rf"(?<![\d.]){_MONTH}([-/.]){_DAY}\3{_YEAR}(?!\d)",
     "phone": r"\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\d)",
-    "number": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    # Four years in a row are no card number.
+    "number": r"(?<!\d)(?!(?:(?:19|20)\d\d[ -]){3}(?:19|20)\d\d(?!\d))\d(?:[ -]?\d){12,18}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "national_phone": r"(?:\(\d{3}\) ?|(?<!\d)(?<!\d[ .-])\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)",
 }
@@ -46,15 +49,17 @@ _LATE_DAYS = [f"{d:%m%d}" for d in (date(2001, 1, 1) + timedelta(i) for i in ran
 
 def _shift(text: Column, digest: Column) -> Column:
     """Moves every ASCII letter and digit along its own alphabet, by two hex digits of the digest each."""
-    def one(c: Column, i: Column) -> Column:
-        by = F.conv(F.substring(digest, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int")
+    def one(c: Column, i: Column, known: Column) -> Column:
+        by = F.conv(F.substring(known, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int")
         code = F.ascii(c)
         moved = code
         for first, last in ((48, 57), (65, 90), (97, 122)):
             moved = F.when(code.between(first, last), first + (code - first + by) % (last - first + 1)).otherwise(moved)
         return F.when(code < 128, F.chr(moved)).otherwise(c)
 
-    return F.array_join(F.transform(F.split(text, ""), one), "")
+    # The array of one binds the digest, which would be worked out again for every character.
+    return F.get(F.transform(F.array(digest), lambda known: F.array_join(
+        F.transform(F.split(text, ""), lambda c, i: one(c, i, known)), "")), 0)
 
 
 def permute(value: Column, key: str, kind: str) -> Column:
@@ -113,37 +118,57 @@ def _ip(value: Column, key: str) -> Column:
     return F.array_join(F.flatten(F.transform(new, lambda n: F.array(F.floor(n / 256), n % 256))), ".")
 
 
-def _date(value: Column, key: str, year_first: bool) -> Column:
-    """A date in another year and at another day; 29 February moves among leap years."""
-    y, d = (1, 9) if year_first else (7, 1)
-    year = F.substring(value, y, 4).cast("int")
-    month, day = F.substring(value, 6 if year_first else 4, 2), F.substring(value, d, 2)
-    mark = F.substring(value, 5 if year_first else 3, 1)
-    place = F.datediff(F.try_to_date(F.concat_ws("-", F.lit("2001"), month, day)), F.lit("2001-01-01").cast("date"))
-    new = _numbers(year - 1900, place, (200, 365), key, "date")
-    moved = F.date_add(F.lit("2001-01-01").cast("date"), new[1].cast("int"))
+# Where year, month and day start in a date, by the order it is written in, and its first separator.
+_ORDERS = {"date": (1, 6, 9, 5), "day_first": (7, 4, 1, 3), "month_first": (7, 1, 4, 3)}
+
+
+def _date(value: Column, key: str, order: str) -> Column:
+    """The pseudonym of a date, the same in every order; 29 February moves among leap years.
+
+    Days after the twelfth stay after the twelfth, so a date that shows its order still does.
+    """
+    starts = _ORDERS[order]
+    year_text, month, day = (F.substring(value, at, 4 if i == 0 else 2) for i, at in enumerate(starts[:3]))
+    year, mark = year_text.cast("int"), F.substring(value, starts[3], 1)
+    late = F.split(F.lit(" ".join(_LATE_DAYS)), " ")
+    late_new = _numbers(year - 1900, F.array_position(late, F.concat(month, day)) - 1, (200, len(_LATE_DAYS)), key, "late date")
+    early_new = _numbers(year - 1900, (month.cast("int") - 1) * 12 + day.cast("int") - 1, (200, 144), key, "date")
     leap = 1904 + 4 * _numbers(F.floor((year - 1904) / 4), F.lit(0), (49, 1), key, "leap")[0]
 
     def written(some_year: Column, some_month: Column, some_day: Column) -> Column:
-        parts = [some_year.cast("string"), some_month, some_day]
-        a, b, c = parts if year_first else parts[::-1]
+        parts = sorted(zip(starts, (some_year.cast("string"), some_month, some_day)), key=lambda p: p[0])
+        (_, a), (_, b), (_, c) = parts
         return F.concat(a, mark, b, mark, c)
 
+    def early(new: Column) -> Column:
+        return written(1900 + new[0], F.lpad((F.floor(new[1] / 12) + 1).cast("string"), 2, "0"), F.lpad((new[1] % 12 + 1).cast("string"), 2, "0"))
+
+    def moved(new: Column) -> Column:
+        place = F.get(late, new[1].cast("int"))
+        return written(1900 + new[0], F.substring(place, 1, 2), F.substring(place, 3, 2))
+
     in_leap_year = (month == "02") & (day == "29") & (year % 4 == 0) & (year != 1900)
-    return F.when(place.isNotNull(), written(1900 + new[0], F.date_format(moved, "MM"), F.date_format(moved, "dd"))) \
+    return F.when(day <= "12", _once(early_new, early)).when(F.array_contains(late, F.concat(month, day)), _once(late_new, moved)) \
         .when(in_leap_year, written(leap, month, day)).otherwise(value)
 
 
-def _month_first(value: Column, key: str) -> Column:
-    """Like ``_date``, among the dates that can't be read with the day first."""
-    days = F.split(F.lit(" ".join(_LATE_DAYS)), " ")
-    year, mark = F.substring(value, 7, 4).cast("int"), F.substring(value, 3, 1)
-    day = F.concat(F.substring(value, 1, 2), F.substring(value, 4, 2))
-    new = _numbers(year - 1900, F.array_position(days, day) - 1, (200, len(_LATE_DAYS)), key, "month_first")
-    moved = F.get(days, new[1].cast("int"))
-    leap = 1904 + 4 * _numbers(F.floor((year - 1904) / 4), F.lit(0), (49, 1), key, "leap")[0]
-    return F.when(F.array_contains(days, day), F.concat(F.substring(moved, 1, 2), mark, F.substring(moved, 3, 2), mark, (1900 + new[0]).cast("string"))) \
-        .when((day == "0229") & (year % 4 == 0) & (year != 1900), F.concat(F.substring(value, 1, 6), leap.cast("string"))).otherwise(value)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _email(value: Column, key: str) -> Column:
+    """Permuted without regard to capital letters, which then return to their places; the last part stays."""
+    ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
+    kept = F.substring(value, F.lit(1), F.length(value) - F.length(ending))
+    letters = F.zip_with(F.split(permute(F.lower(kept), key, "email"), ""), F.split(kept, ""),
+                         lambda new, old: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(letters, ""), ending)
+
+
+def _digits(value: Column, key: str) -> Column:
+    """Permutes the digits alone, so brackets and dashes make no difference."""
+    return _refill(value, permute(F.regexp_replace(value, "[^0-9]", ""), key, "digits"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -151,11 +176,10 @@ def pseudonym(value: Column, key: str) -> Column:
     def is_a(kind: str) -> Column:
         return value.rlike("^(?:" + PATTERNS[kind].replace(r"\2", r"\1").replace(r"\3", r"\1") + ")$")
 
-    ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    email = F.concat(permute(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key, "email"), ending)
-    return F.when(value.contains("@") & is_a("email"), email).when(is_a("ip"), _ip(value, key)) \
-        .when(is_a("date"), _date(value, key, True)).when(is_a("day_first"), _date(value, key, False)) \
-        .when(is_a("month_first"), _month_first(value, key)).when(is_a("number"), _number(value, key)).otherwise(permute(value, key, "other"))
+    return F.when(value.contains("@") & is_a("email"), _email(value, key)).when(is_a("ip"), _ip(value, key)) \
+        .when(is_a("date"), _date(value, key, "date")).when(is_a("day_first"), _date(value, key, "day_first")) \
+        .when(is_a("month_first"), _date(value, key, "month_first")).when(is_a("number"), _number(value, key)) \
+        .when(is_a("phone") | is_a("ssn") | is_a("national_phone"), _digits(value, key)).otherwise(permute(value, key, "other"))
 
 
 def pseudonymise(documents: DataFrame, key: str, text_column: str = "text", count_column: str = "n_replaced") -> DataFrame:
@@ -163,8 +187,14 @@ def pseudonymise(documents: DataFrame, key: str, text_column: str = "text", coun
 
     All rows and columns stay; an input column named like the count is replaced. Null texts stay
     null with a count of 0. Long texts are searched from end to end. What looks like a date but
-    isn't one (30 February) stays. Values of one text never depend on another's, so no row moves.
+    isn't one (30 February) stays. Equal values get one pseudonym however they are written: dates in any
+    order, phone numbers with or without brackets and dashes, addresses in capitals. Numbers with a wrong
+    check digit are replaced too, since a mistyped card number still tells whose it is. Values of one text never depend on another's, so no row moves.
+    The key is part of the query's plan: keep plans out of shared logs, or have Spark redact them
+    (``spark.sql.redaction.string.regex``).
     """
+    if not key:
+        raise ValueError("a secret key is needed to make pseudonyms")
     text = F.col(f"`{text_column}`").cast("string")
     found = F.when(text.rlike("[0-9@=]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     between = F.split(text, ANY, -1)

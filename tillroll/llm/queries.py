@@ -43,8 +43,10 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal data replaced; set the secret key as ``spark.tillroll.pseudonymKey``."""
-    key = spark.conf.get(KEY_SETTING, "key for trial runs")
+    """Documents with personal data replaced, under the secret key set as ``spark.tillroll.pseudonymKey``."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret of your own")
     return pseudonymise(read_table(spark, folder, "documents"), key)
 
 
