@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tillroll.llm.line_dedup import remove_repeated_lines
-from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tillroll.llm.near_dedup import BLOCK, block_pairs, drop_near_duplicates, near_duplicates
 from tillroll.llm.suffix_dedup import remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, key string"
@@ -107,6 +107,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in drop_near_duplicates(documents).collect()} == {find(d) for d in sets}
 
 
+def test_rows_sent_for_an_outsider_grow_with_the_copies(spark):
+    sent = []
+    for copies in (4_000, 16_000):
+        region = spark.range(copies + 1).selectExpr("7L AS region", "0 AS place", "id AS key", f"if(id = {copies}, 1L, 0L) AS `group`")
+        rows = block_pairs(region).collect()
+        pairs = {(r.low, r.high) for r in rows if r.key == copies}
+        # Every copy meets the outsider once.
+        assert all((r.low, r.high) in pairs for r in rows) and len({r.key for r in rows}) == copies + 1
+        sent.append(len(rows))
+        assert sent[-1] <= copies + 2 + copies // BLOCK + 1
+    assert sent[1] < 4.1 * sent[0]
+
+
 def test_near_duplicates_in_a_crowd_just_below_the_threshold(spark):
     """Made-up texts of one template: any two share 192 of 226 shingles, and each planted pair 193 of 225."""
     template, rows = " ".join(f"w{i}" for i in range(196)), []

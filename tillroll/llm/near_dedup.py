@@ -12,8 +12,9 @@ nothing. So a group of thousands of near copies costs a few confirmed pairs per
 
 Thousands of texts from one template may all lie just below the threshold, with a few true pairs
 among them. Such a crowded region is cut into blocks, and each pair of blocks is a task of its own
-that also confirms its pairs and returns only links that join something. So the time grows with
-the square of the crowd, spread over tasks, but the rows that are passed on don't.
+that also confirms its pairs and returns only links that join something. Members of the largest
+group are compared with the others alone. So a few texts beside thousands of near copies cost about
+a row per copy, while the time for a crowd of unlike texts grows with its square, spread over tasks.
 
 Documents with equal shingle sets count once until the end, so thousands of copies cost one
 signature. No pair of a group is emitted unless its signatures agree.
@@ -228,6 +229,27 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) ->
     return staged(both.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b"), "links")
 
 
+def block_pairs(crowded: DataFrame) -> DataFrame:
+    """Every member of a crowded region, once per pair of blocks that it is compared in.
+
+    ``crowded`` has ``region, place, key, group``. Members of the region's largest group are never compared with
+    one another, so their blocks meet only those of the others. One outsider among n near copies thus
+    costs about n rows; only a crowd of many groups costs more.
+    """
+    sizes = crowded.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("region").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("largest"))
+    outside = F.ceil((F.col("all") - F.col("largest.n")) / BLOCK)
+    inside = F.ceil(F.col("largest.n") / BLOCK)
+    is_inside = F.col("group") == F.col("largest.group")
+    h = F.xxhash64("key")
+    # The blocks of the others come first; those of the largest group meet these alone.
+    block = F.when(is_inside, outside + F.pmod(h, inside)).otherwise(F.pmod(h, outside))
+    last = F.when(is_inside, outside - 1).otherwise(outside + inside - 1)
+    return crowded.join(sizes, "region").select("region", "place", "key", block.alias("block"), last.alias("last")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last")))) \
+        .select("region", "place", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def _links_between_groups(texts: DataFrame, signed: DataFrame, percent: int, words: int) -> DataFrame:
     """Links ``a, b`` that join all groups with similar documents in a common region.
 
@@ -238,10 +260,7 @@ def _links_between_groups(texts: DataFrame, signed: DataFrame, percent: int, wor
     pairs = small.repartition("region").sortWithinPartitions("region", "key") \
         .mapInArrow(_compare_neighbours(percent / 100, best_only=False), "a long, b long").distinct()
     crowded = regions.where(F.col("n_members") > NEIGHBOURS + 1)
-    blocks = F.ceil(F.col("n_members") / BLOCK)
-    members = crowded.withColumn("block", F.pmod(F.xxhash64("key"), blocks)) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
-        .select("region", "place", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    members = staged(block_pairs(crowded.join(signed.select("key", "group"), "key")), "block-pairs")
     met = members.join(signed, "key").join(_sets_of(texts, crowded.select("key"), words), "key") \
         .groupBy("region", "low", "high").applyInArrow(_compare_blocks(percent), "a long, b long")
     return _links(texts, pairs, percent, words).unionByName(staged(met, "crowded"))
