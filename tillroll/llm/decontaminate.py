@@ -5,8 +5,8 @@ one of the item's five-word shingles in its place can be similar, so the corpus
 the shingles of the benchmark, a few thousand items at a time, and nothing else is fingerprinted.
 
 Windows and items then get 64-bit SimHash fingerprints. Cut into 22 blocks, two fingerprints that
-differ in at most 21 bits agree in at least one block; joining on (length, block) finds every such
-pair. Shingle similarity of 0.8 puts fingerprints about 10 bits apart, with a spread of 3. The
+differ in at most 21 bits agree in at least one block; joining on (item, block) finds every such
+pair of a window and the item that led to it, and the first block that agrees keeps it once. Shingle similarity of 0.8 puts fingerprints about 10 bits apart, with a spread of 3. The
 pairs are confirmed by the exact similarity of both texts: shingles weighted by how often they
 occur, shared weight over total weight.
 
@@ -61,6 +61,11 @@ def blocks_of(fingerprint: Column) -> Column:
                               .alias("value")) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))])
 
 
+def first_equal_block(a: Column, b: Column) -> Column:
+    """The place of the first block in which two fingerprints agree; null if they agree in none."""
+    return F.get(F.filter(blocks_of(a.bitwiseXOR(b)), lambda block: block["value"] == 0), 0)["place"]
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Shared over total weight of two lists of shingles, each weighing as often as it occurs."""
     def times(h: Column, within: Column) -> Column:
@@ -71,23 +76,25 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def _short_leaks(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
-    """``key, item, best`` like ``_leaks``, for items of fewer words than a shingle."""
+    """``key, item, best`` like ``_leaks``, for items of fewer words than a shingle; ``whole`` if they are all of a text."""
     def windows(n: int) -> Column:
         return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda i: F.struct(
             (i - 1).alias("first_word"), F.lit(n).alias("n_words"), F.xxhash64(F.slice("words", i, n)).alias("shingle")))
 
     seen = texts.select("key", words_of(F.col("text")).alias("words")) \
-        .select("key", F.explode_outer(F.flatten(F.array(*[windows(n) for n in lengths]))).alias("window")).select("key", "window.*")
+        .select("key", F.size("words").alias("all_words"), F.explode_outer(F.flatten(F.array(*[windows(n) for n in lengths]))).alias("window")) \
+        .select("key", "all_words", "window.*")
     return seen.join(items.select("item", "n_words", F.col("item_shingles")[0].alias("shingle")), ["n_words", "shingle"]) \
-        .groupBy("key", "item").agg(F.max(F.struct(F.lit(1.0).alias("similarity"), (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+        .groupBy("key", "item").agg(F.max(F.struct(F.lit(1.0).alias("similarity"), (-F.col("first_word")).alias("back"), "n_words",
+                                                   (F.col("all_words") == F.col("n_words")).alias("whole"))).alias("best"))
 
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, text_column: str, item_column: str, least: float) -> DataFrame:
-    """``key, item, best`` (similarity, minus the first word, words) of keyed rows."""
+    """``key, item, best`` (similarity, minus the first word, words, whether it tells by itself) of keyed rows."""
     # Words are a column of their own before shingles refer to them, so that a text is split once.
     all_items = staged(benchmark.select(F.col(f"`{item_column}`").alias("item"), words_of(F.col(f"`{text_column}`").cast("string")).alias("words"))
                    .where(F.size("words") > 0).distinct()
-                   .select("item", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("item_shingles")), "items")
+                   .select(F.monotonically_increasing_id().alias("number"), "item", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("item_shingles")), "items")
     short, items = all_items.where(F.col("n_words") < SHINGLE), all_items.where(F.col("n_words") >= SHINGLE)
     lengths = sorted(r.n_words for r in short.select("n_words").distinct().collect())
     parts = -(-(items.agg(F.sum(F.size("item_shingles"))).first()[0] or 0) // BROADCAST_SHINGLES)
@@ -97,27 +104,28 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, text_column: str, item_column:
         return some_texts.select("key", *more, words_of(F.col("text")).alias("words")) \
             .select("key", *more, shingles_of(F.col("words")).alias("shingles"))
 
-    places = items.select("item", "n_words", F.posexplode_outer("item_shingles").alias("item_place", "shingle"))
+    places = items.select("number", "n_words", F.posexplode_outer("item_shingles").alias("item_place", "shingle"))
 
     # Outer explodes: for plain ones Spark adds a size filter, which repeats all that leads to the array.
     def windows(part: int) -> DataFrame:
-        some = places.where(F.pmod(F.xxhash64("item"), F.lit(max(parts, 1))) == part).select("n_words", "item_place", "shingle").distinct()
+        some = places.where(F.pmod(F.xxhash64("number"), F.lit(max(parts, 1))) == part).select("number", "n_words", "item_place", "shingle")
         return shingled(texts).select("key", F.posexplode_outer("shingles").alias("place", "shingle")).join(F.broadcast(some), "shingle") \
-            .select("key", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("first_word"), "n_words").distinct()
+            .select("key", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("first_word"), "number", "n_words").distinct()
 
-    seen = staged(reduce(DataFrame.unionByName, [windows(p) for p in range(max(parts, 1))]).distinct()
-                  .groupBy("key").agg(F.collect_list(F.struct("first_word", "n_words")).alias("windows")), "windows")
+    seen = staged(reduce(DataFrame.unionByName, [windows(p) for p in range(max(parts, 1))])
+                  .groupBy("key").agg(F.collect_list(F.struct("first_word", "number", "n_words")).alias("windows")), "windows")
     size = F.greatest(F.col("window.n_words") - SHINGLE + 1, F.lit(1))
     cut = shingled(texts.join(seen, "key"), "windows").select("key", "shingles", F.explode_outer("windows").alias("window")) \
         .select("key", "window.*", F.slice("shingles", F.col("window.first_word") + 1, size).alias("window_shingles"))
     prints = staged(cut.withColumn("print", simhash(F.col("window_shingles"))), "fingerprints")
     item_prints = items.withColumn("item_print", simhash(F.col("item_shingles")))
-    near = prints.select("key", "first_word", "n_words", "window_shingles", "print", F.explode_outer(blocks_of(F.col("print"))).alias("block")) \
-        .join(item_prints.select("item", "n_words", "item_shingles", "item_print", F.explode_outer(blocks_of(F.col("item_print"))).alias("block")),
-              ["n_words", "block"]) \
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+    near = prints.withColumn("block", F.explode_outer(blocks_of(F.col("print")))) \
+        .join(item_prints.select("number", "item", "item_shingles", "item_print", F.explode_outer(blocks_of(F.col("item_print"))).alias("block")),
+              ["number", "block"]) \
+        .where((F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+               & (F.col("block.place") == first_equal_block(F.col("print"), F.col("item_print"))))
     alike = near.withColumn("similarity", similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= least)
-    found = alike.groupBy("key", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best"))
+    found = alike.groupBy("key", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words", F.lit(True).alias("whole"))).alias("best"))
     return found.unionByName(_short_leaks(texts, short, lengths)) if lengths else found
 
 
@@ -139,7 +147,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 def drop_leaked_documents(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           item_column: str = "item_id", least: float = SIMILARITY) -> DataFrame:
-    """The rows of ``documents``, all columns, that hold no item of the benchmark; see ``find_leaks``."""
+    """The rows of ``documents``, all columns, that hold no item of the benchmark; see ``find_leaks``.
+
+    Items of fewer than five words occur by chance; they tell against a document only if they are all of it.
+    """
     rows = keyed(documents, id_column, text_column)
-    leaked = _leaks(rows, benchmark, text_column, item_column, least).select("key").distinct()
+    leaked = _leaks(rows, benchmark, text_column, item_column, least).where("best.whole").select("key").distinct()
     return rows.join(leaked, "key", "left_anti").select("row.*")
