@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.keys import stub_rows
@@ -44,14 +44,18 @@ class Delivery:
         return RawSources(sources.spark, sources.folder, {**sources.overrides, **self.replaced, **grown})
 
 
+def content_sums(columns: list[str]) -> list[Column]:
+    """Aggregates that together tell what a group of rows holds in ``columns``: its size and two sums of row hashes."""
+    values = [c for name in columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    return [F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")) for seed in (1, 2)]]
+
+
 def content_digest(rows: DataFrame) -> str:
     """Changes if any row is added, removed or altered, but not with the order or the labels of rows.
 
     Two sums over 64-bit row hashes, so every task sends one row.
     """
-    values = [c for name in rows.columns if name not in ROW_LABELS for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
-    hashes = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")) for seed in (1, 2)]
-    return "-".join(str(v) for v in rows.agg(F.count(F.lit(1)), *hashes).first())
+    return "-".join(str(v) for v in rows.agg(*content_sums([c for c in rows.columns if c not in ROW_LABELS])).first())
 
 
 def _digests_path(root: str, build_id: str) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import union_by_name
-from tillroll.plans import analytics, baskets, estimates, history, linkage, models, quality, reports
+from tillroll.plans import (analytics, baskets, changes, estimates, flat_sales, history, linkage, models, orphans, quality, reports,
+                            returning, travel)
 from tillroll.plans.cleaning import Cleaned, convert_weights as _convert_weights, kept_products, rejected_cards
 from tillroll.plans.incremental import Delivery, record_sources, update_warehouse
 from tillroll.plans.publishing import pseudonymous_star
@@ -221,6 +222,11 @@ def publish_pseudonymous_star(spark: SparkSession, source_dir: str) -> DataFrame
     return tables[FACT]
 
 
+def explain_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why order keys lack a dimension row, from the rows that cleaning rejects."""
+    return orphans.explain_orphan_keys(_cleaned(spark, source_dir), quarantine_rejected_rows(spark, source_dir))
+
+
 def dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dimension_coverage(_cleaned(spark, source_dir))
 
@@ -277,6 +283,34 @@ def warehouse_incremental_build(spark: SparkSession, source_dir: str) -> DataFra
     return update_warehouse(spark, sources, later_delivery(spark, source_dir), root, suffix=build)
 
 
+def _star_after(spark: SparkSession, source_dir: str, delivery: Delivery) -> Star:
+    """The star that a build after ``delivery`` would publish."""
+    return Star.derive(Cleaned(delivery.applied_to(RawSources(spark, source_dir))), with_index=False)
+
+
+def publish_star_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes what the later deliveries change in each table as ``changes_<table>``; returns the changed keys."""
+    parts = []
+    for name, df in changes.star_changes(_star(spark, source_dir), _star_after(spark, source_dir, later_delivery(spark, source_dir))).items():
+        written = _written(spark, source_dir, f"changes_{name}", df)
+        parts.append(written.select(F.lit(name).alias("table_name"), F.col(changes.KEYS[name]).cast("string").alias("key_value"),
+                                    "change", "changed_columns"))
+    return union_by_name(*parts)
+
+
+def explain_sales_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each month's sales differ before and after the later deliveries."""
+    return changes.explain_sales_changes(_star(spark, source_dir), _star_after(spark, source_dir, later_delivery(spark, source_dir)))
+
+
+def publish_flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the flat sales table, then adds the later orders and sale times to it; returns its months."""
+    root = f"{tables_root(spark, source_dir)}/flat_sales"
+    flat_sales.update_flat_sales(spark, flat_sales.flat_sales(_star(spark, source_dir)), root)
+    later = Delivery(added=later_delivery(spark, source_dir).added)
+    return flat_sales.update_flat_sales(spark, flat_sales.flat_sales(_star_after(spark, source_dir, later)), root)
+
+
 # ---------------------------------------------------------------- the nine questions
 
 REPORTS = {
@@ -527,6 +561,17 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.approx_top_products(_cleaned(spark, source_dir).orders)
 
 
+def impossible_card_travel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return travel.impossible_card_travel(_written(spark, source_dir, "card_uses", travel.card_uses(_star(spark, source_dir))))
+
+
+def predict_returning_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's chance to buy within a year; how well the last year was foretold goes to a table of its own."""
+    days = _written(spark, source_dir, "active_days", returning.active_days(_star(spark, source_dir)))
+    _written(spark, source_dir, "returning_user_quality", returning.prediction_quality(days))
+    return returning.predict_returning_users(days)
+
+
 def classify_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.classify_product_category(_conform(_cleaned(spark, source_dir).products))
 
