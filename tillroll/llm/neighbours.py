@@ -1,7 +1,8 @@
 """Finds the nearest vectors of many queries with one graph per shard.
 
 Vectors are dealt to shards of bounded size at random, each shard becomes one index row (its
-vectors and a robust-pruned graph), and blocks of queries are beam-searched in every shard. The
+vectors and a robust-pruned graph), and one task per shard beam-searches it for all queries, which
+stream past in blocks, so an index is sent once however many queries there are. The
 best of all shards are each query's result, with exact distances. Copies of a vector are one
 point of a graph, which carries the smallest of their ids: more than a result holds are never
 needed, so a vector that a third of all rows share does no harm.
@@ -47,23 +48,33 @@ def _index_shard(table: pa.Table) -> pa.Table:
         ("graph", pa.binary()), ("ids", pa.list_(pa.list_(pa.int64())))]))
 
 
-def _search_shard(k: int):
-    def run(queries: pa.Table, index: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
-        if queries.num_rows and index.num_rows:
-            shard = index.to_pylist()[0]
-            x = np.frombuffer(shard["vectors"], dtype=np.float64).reshape(-1, shard["dimension"])
-            graph = np.frombuffer(shard["graph"], dtype=np.int32).reshape(len(x), -1).astype(np.int64)
-            q = _matrix(queries.combine_chunks()["vector"].chunk(0))
-            near, _ = beam_search(x.astype(np.float32), graph, q.astype(np.float32), shard["start"], max(SEARCH_BEAM, 2 * k))
-            exact = np.sqrt(((x[near] - q[:, None, :]) ** 2).sum(axis=2))
-            for query, points, scores in zip(queries["query_id"].to_pylist(), near, exact, strict=True):
-                own = [(s, i) for p, s in zip(points.tolist(), scores.tolist(), strict=True) if p >= 0
-                       for i in shard["ids"][p] if i != query]
-                found += [(query, i, s) for s, i in sorted(own)[:k]]
-        columns = list(zip(*found, strict=True)) or [[], [], []]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                        names=["query_id", "vec_id", "score"])
+def _search(shard: dict, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The ``k`` nearest points of one shard for a block of queries."""
+    x = np.frombuffer(shard["vectors"], dtype=np.float64).reshape(-1, shard["dimension"])
+    graph = np.frombuffer(shard["graph"], dtype=np.int32).reshape(len(x), -1).astype(np.int64)
+    q, found = _matrix(queries["vector"]), []
+    near, _ = beam_search(x.astype(np.float32), graph, q.astype(np.float32), shard["start"], max(SEARCH_BEAM, 2 * k))
+    exact = np.sqrt(((x[near] - q[:, None, :]) ** 2).sum(axis=2))
+    for query, points, scores in zip(queries["query_id"].to_pylist(), near, exact, strict=True):
+        own = [(s, i) for p, s in zip(points.tolist(), scores.tolist(), strict=True) if p >= 0
+               for i in shard["ids"][p] if i != query]
+        found += [(query, i, s) for s, i in sorted(own)[:k]]
+    columns = list(zip(*found, strict=True)) or [[], [], []]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                           names=["query_id", "vec_id", "score"])
+
+
+def _search_shards(k: int):
+    """Searches rows in which each shard's index comes right before its queries."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard: dict = {}
+        for batch in batches:
+            opens = np.flatnonzero(batch["query_id"].is_null().to_numpy(zero_copy_only=False)).tolist()
+            for begin, end in zip([-1, *opens], [*opens, batch.num_rows], strict=True):
+                if begin >= 0:
+                    shard = batch.slice(begin, 1).select(["start", "dimension", "vectors", "graph", "ids"]).to_pylist()[0]
+                for at in range(begin + 1, end, BLOCK_QUERIES):
+                    yield _search(shard, batch.slice(at, min(BLOCK_QUERIES, end - at)), k)
 
     return run
 
@@ -97,12 +108,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_colu
     known = known.where(F.size("vector") == (length[0] if length else 0))
     index, shards = build_index(known.select("id", "vector").distinct(), k)
     asked = known.where("asks").select(F.col("id").alias("query_id"), "vector").dropDuplicates(["query_id"])
-    blocks = -(-asked.count() // BLOCK_QUERIES)
-    sent = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(blocks, 1)))) \
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1)))).withColumn("shard", F.col("shard").cast("long"))
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))).withColumn("block", F.col("block").cast("long"))
-    found = sent.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block")) \
-        .applyInArrow(_search_shard(k), "query_id long, vec_id long, score double")
+    sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(shards, 1) - 1).cast("long"))))
+    found = index.unionByName(sent, allowMissingColumns=True).repartitionById(max(shards, 1), F.col("shard").cast("int")) \
+        .sortWithinPartitions("shard", F.col("query_id").asc_nulls_first()) \
+        .mapInArrow(_search_shards(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -82,8 +82,8 @@ def build_filter(listed: DataFrame) -> np.ndarray:
     Beyond 10 million URLs the filter no longer grows; it then lets more unlisted pages through
     to the exact join, whose result stays the same.
     """
-    blocks = 1
-    while blocks * URLS_PER_BLOCK < listed.count() and blocks < MOST_BLOCKS:
+    blocks, urls = 1, listed.count()
+    while blocks * URLS_PER_BLOCK < urls and blocks < MOST_BLOCKS:
         blocks *= 2
     block = F.shiftrightunsigned(F.col("h"), 32) % blocks
     set_bits = listed.groupBy(block.alias("block")).agg(*[
