@@ -138,6 +138,14 @@ def test_late_row_bridges_sessions(spark):
     assert got == [(t, 3), (t + dt.timedelta(hours=5), 1)]
 
 
+def test_merging_sessions_moves_rows_twice(spark):
+    rows = spark.createDataFrame([], "user_uuid STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
+                                     "order_rows BIGINT, sales DECIMAL(38,2)").union(spark.range(3).selectExpr(
+        "string(id)", "TIMESTAMP_NTZ'2001-01-01 10:00:00'", "TIMESTAMP_NTZ'2001-01-01 10:00:00'", "1L", "CAST(1 AS DECIMAL(38,2))"))
+    plan = streams.merge_sessions(rows, 1800)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_store_hours_and_sessions_after_restart(spark, small, scratch):
     from compare import duckdb_rows
     from tillroll.plans.oracle import STREAM_SALES_BY_STORE_HOUR_SQL, STREAM_USER_SALE_SESSIONS_SQL
