@@ -124,3 +124,25 @@ def test_unique_rows_after_merging_copies_equals_merge_then_check(spark):
     two_step = keys.rows_with_valid_key(rows.dedupe_rows(df, "o"), "k").drop("o")
     assert fused == sorted(tuple(r) for r in two_step.collect())
     assert ("solo", 5, None) in fused and ("twin", 1, "a") in fused
+
+
+UUID = "0a1b2c3d-0000-4000-8000-00000000000f"
+
+
+def test_packed_keys_come_back_and_stay_apart(spark):
+    texts = [UUID, UUID.upper(), f"{UUID}\n", "", None, "a", "0" * 16, "\x00" * 16, "é"]
+    df = spark.createDataFrame([(t,) for t in texts], "k string")
+    packed = df.select("k", keys.packed_key(df, "k").alias("p"))
+    assert packed.select("p").distinct().count() == len(texts)
+    assert all(k == back for k, back in packed.select("k", keys.unpacked_key(packed, "p")).collect())
+    assert len(packed.where(F.col("k") == UUID).first()["p"]) == 16
+
+
+def test_rows_are_not_shuffled_past_a_few_bad_keys(spark, scratch):
+    df = spark.createDataFrame([(UUID, 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
+    keys.bad_primary_keys(df, "k").write.parquet(scratch + "/bad")
+    bad = spark.read.parquet(scratch + "/bad")
+    good = keys.rows_without_bad_key(df, "k", bad)
+    assert [r["v"] for r in good.collect()] == [1]
+    assert sorted(r["v"] for r in keys.rows_with_bad_key(df, "k", bad).collect()) == [2, 3, 4]
+    assert "Exchange hashpartitioning" not in good._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.keys import stub_rows
 from tillroll.plans.cleaning import Cleaned, clean_orders
 from tillroll.plans.warehouse import (DIMENSION_KEYS, FACT, FOREIGN_KEYS, STAR_TABLES, BuildPlan, cleaned_dimensions,
-                                      commit_build, new_build_id, publish_dimension, quarantined_keys, verify_keys)
+                                      commit_build, new_build_id, publish_dimension, quarantined_keys, stage_bad_keys,
+                                      verify_keys)
 from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources
 
@@ -114,12 +115,13 @@ def _publish_changes(spark: SparkSession, plan: BuildPlan, delivery: Delivery, c
     orders = spark.read.parquet(*paths[FACT])
     rebuilt = {name: sinks.stage(spark, df, plan.staged(name)) for name, df in cleaned_dimensions(cleaned).items()
                if SOURCE_OF[name] in changed}
+    bad = stage_bad_keys(spark, plan, rebuilt)
     if rebuilt:
-        sinks.stage(spark, quarantined_keys(rebuilt), plan.staged("quarantine_keys"))
+        sinks.stage(spark, quarantined_keys(rebuilt, bad), plan.staged("quarantine_keys"))
     for fk in FOREIGN_KEYS:
         folder = plan.published(fk.dimension)
         if fk.dimension in rebuilt:
-            paths[fk.dimension] = publish_dimension(spark, fk, rebuilt[fk.dimension], orders, folder)
+            paths[fk.dimension] = publish_dimension(spark, fk, rebuilt[fk.dimension], orders, folder, bad[fk.dimension])
         elif "order_rows" in changed:
             kept = spark.read.parquet(*paths[fk.dimension])
             sinks.stage(spark, stub_rows(new_orders, fk.fact_column, kept, fk.dimension_key), f"{folder}/stubs")
