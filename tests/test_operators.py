@@ -146,3 +146,11 @@ def test_rows_are_not_shuffled_past_a_few_bad_keys(spark, scratch):
     assert [r["v"] for r in good.collect()] == [1]
     assert sorted(r["v"] for r in keys.rows_with_bad_key(df, "k", bad).collect()) == [2, 3, 4]
     assert "Exchange hashpartitioning" not in good._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_faults_are_found_in_one_shuffle(spark):
+    dim = spark.createDataFrame([(UUID,), ("b",), ("b",), (None,), ("unused",)], "k string")
+    fact = spark.createDataFrame([(UUID,), (UUID,), (None,), ("lost",)], "f string")
+    faults = keys.key_faults(dim, "k", fact, "f")
+    assert {r[0] for r in faults.select(keys.unpacked_key(faults, "key_value")).collect()} == {"b", None, "lost"}
+    assert faults._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
