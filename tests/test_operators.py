@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillroll.operators import graph, keys, ordering, rows
+from tillroll.plans.cleaning import clean_date_times
 
 
 def test_dense_row_index_across_buckets(spark):
@@ -154,3 +155,11 @@ def test_key_faults_are_found_in_one_shuffle(spark):
     faults = keys.key_faults(dim, "k", fact, "f")
     assert {r[0] for r in faults.select(keys.unpacked_key(faults, "key_value")).collect()} == {"b", None, "lost"}
     assert faults._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_sale_times_are_numbered_by_packed_keys(spark):
+    columns = "row_label long, timestamp string, month string, year string, day string, time_period string, date_uuid string"
+    times = spark.createDataFrame([(7, "10:00:00", "1", "2001", "2", "Midday", UUID), (9, "10:00:00", "1", "2001", "2", "Midday", UUID)], columns)
+    cleaned = clean_date_times(times)
+    assert [(r["index"], r["date_uuid"]) for r in cleaned.collect()] == [(0, UUID)]
+    assert "unhex(" in cleaned._jdf.queryExecution().optimizedPlan().toString()
