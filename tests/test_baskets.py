@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tillroll.plans import baskets
 
 
@@ -50,3 +53,30 @@ def test_recommendations_are_new_available_and_better_than_chance(spark):
     quality = baskets.recommendation_quality(bought, available).first()
     assert quality.found > 2 * quality.by_chance > 0
     assert baskets.recommend_products(bought, available.limit(0)).count() == 0
+
+
+def test_candidates_are_ranked_where_they_arise(spark):
+    bought = spark.createDataFrame([("u1", "p1"), ("u1", "p2"), ("u2", "p1")], "user_uuid string, product_code string")
+    found = baskets.recommend_products(bought, bought.select("product_code").distinct())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Candidates are many times the purchases, so they must not be shuffled.
+    assert not re.search(r"Exchange hashpartitioning\(user_uuid#\d+, product_code", plan)
+    assert [tuple(r) for r in found.collect()] == [("u2", 1, "p2")]
+
+
+def test_numbered_purchases_lead_to_the_same_recommendations(spark):
+    rnd = random.Random(3)
+    users = ["", "U", "u" * 40, *[f"{i:08x}-0000-0000-0000-00000000000a" for i in range(60)]]
+    orders = spark.createDataFrame([(rnd.choice(users), f"p{rnd.randrange(40)}") for _ in range(400)] + [(None, "p1"), ("U", None)],
+                                   "user_uuid string, product_code string").cache()
+    available = spark.createDataFrame([(f"p{i}",) for i in range(0, 44, 2)], "product_code string")
+    products = baskets.numbered_products(orders, available).cache()
+    numbers = [r.product_code for r in products.orderBy("number").collect()]
+    assert numbers == sorted(numbers) and [r.number for r in products.orderBy("number").collect()] == list(range(len(numbers)))
+    bought = baskets.numbered_purchases(orders, products).cache()
+    offered = products.where("available").select(F.col("number").alias("product_code"))
+    plain = baskets.purchases(orders).cache()
+    got = baskets.named_recommendations(baskets.recommend_products(bought, offered), products)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, baskets.recommend_products(plain, available).collect()))
+    measured = [baskets.recommendation_quality(bought, offered, hide=F.col("hidden")).first(), baskets.recommendation_quality(plain, available).first()]
+    assert measured[0][:2] == measured[1][:2] and abs(measured[0].by_chance - measured[1].by_chance) < 1e-9

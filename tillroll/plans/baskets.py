@@ -1,10 +1,15 @@
-"""What users buy together, and what to recommend to them."""
+"""What users buy together, and what to recommend to them.
+
+Users and products may have keys of any type that sorts. :func:`numbered_purchases` gives them short ones,
+which is what counts when purchases are many.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import packed_key, unpacked_key
 from tillroll.operators.rows import dense_row_index
 from tillroll.session import ensure_checkpoint_dir
 
@@ -12,32 +17,67 @@ from tillroll.session import ensure_checkpoint_dir
 CHUNK_PRODUCTS = 256
 PARTNERS = 10
 RECOMMENDATIONS = 5
+# One in so many purchases is hidden from learning when recommendations are measured.
+FOLD = 5
 
 
 def purchases(orders: DataFrame) -> DataFrame:
     """Distinct ``user_uuid, product_code`` of the order rows that carry both."""
-    return orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull()) \
-        .select("user_uuid", "product_code").distinct()
+    return _with_both_keys(orders).distinct()
+
+
+def _with_both_keys(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull()).select("user_uuid", "product_code")
+
+
+def is_hidden(fold: int = FOLD) -> Column:
+    """True for every ``fold``-th purchase, by a hash."""
+    return F.pmod(F.xxhash64("user_uuid", "product_code"), F.lit(fold)) == 0
+
+
+def numbered_products(orders: DataFrame, available: DataFrame) -> DataFrame:
+    """``product_code, number, available`` of all products bought or available; numbers rise with the codes."""
+    codes = _with_both_keys(orders).select("product_code", F.lit(False).alias("available")) \
+        .unionByName(available.select("product_code", F.lit(True).alias("available"))) \
+        .groupBy("product_code").agg(F.max("available").alias("available"))
+    return _numbered(codes.orderBy("product_code"), "number").withColumn("number", F.col("number").cast("int"))
+
+
+def numbered_purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`purchases` with packed users and the numbers of ``products``, and whether each :func:`is_hidden`.
+
+    The rows of a user lie together.
+    """
+    rows = _with_both_keys(orders).withColumn("hidden", is_hidden()).join(products, "product_code")
+    return rows.groupBy(packed_key(rows, "user_uuid").alias("user_uuid")) \
+        .agg(F.collect_set(F.struct(F.col("number").alias("product_code"), "hidden")).alias("bought")) \
+        .select("user_uuid", F.inline("bought"))
+
+
+def named_recommendations(found: DataFrame, products: DataFrame) -> DataFrame:
+    """Recommendations from :func:`numbered_purchases` with the users' and products' own keys."""
+    return found.withColumnRenamed("product_code", "number").join(products, "number") \
+        .select(unpacked_key(found, "user_uuid").alias("user_uuid"), "rank", "product_code")
 
 
 def shared_buyers(bought: DataFrame) -> DataFrame:
     """``first_code, second_code, shared_buyers`` for every two products that a user bought both of.
 
-    A user's products are dealt to chunks of bounded size, and every two chunks meet in a row of their
-    own. Pairs are counted where they arise, so the shuffle grows with the number of different
-    pairs of products, not with the pairs of each user.
+    Pairs are counted where a user's products lie, so the shuffle grows with the number of different
+    pairs of products, not with the pairs of each user. Products of a user who bought many are cut into
+    chunks of bounded size, and every two chunks are dealt out as a row of their own.
     """
-    chunks = bought.groupBy("user_uuid").agg(F.ceil(F.count(F.lit(1)) / CHUNK_PRODUCTS).cast("int").alias("chunks"))
-    own = F.pmod(F.xxhash64("product_code"), F.col("chunks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    met = bought.join(chunks, "user_uuid").select("user_uuid", "product_code", own.alias("own"), other.alias("other")) \
-        .groupBy("user_uuid", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")) \
-        .agg(F.collect_list(F.when(F.col("own") == F.least("own", "other"), F.col("product_code"))).alias("left"),
-             F.collect_list(F.when(F.col("own") == F.greatest("own", "other"), F.col("product_code"))).alias("right"))
-    pairs = met.select("low", "high", "right", F.explode("left").alias("a")).select("low", "high", "a", F.explode("right").alias("b")) \
-        .where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
-    return pairs.groupBy(F.least("a", "b").alias("first_code"), F.greatest("a", "b").alias("second_code")) \
-        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+    users = bought.groupBy("user_uuid").agg(F.sort_array(F.collect_list("product_code")).alias("products"))
+    few = F.size("products") <= CHUNK_PRODUCTS
+    starts = F.sequence(F.lit(1), F.size("products"), F.lit(CHUNK_PRODUCTS))
+    lows = users.where(~few).select("user_uuid", "products", F.explode(starts).alias("low"))
+    highs = lows.withColumn("high", F.explode(F.sequence("low", F.size("products"), F.lit(CHUNK_PRODUCTS))))
+    chunks = highs.select("user_uuid", "low", "high", F.slice("products", F.col("low"), CHUNK_PRODUCTS).alias("left"),
+                          F.slice("products", F.col("high"), CHUNK_PRODUCTS).alias("right")) \
+        .repartition("user_uuid", "low", "high").select("left", "right")
+    met = users.where(few).select(F.col("products").alias("left"), F.col("products").alias("right")).unionByName(chunks)
+    pairs = met.select("right", F.explode("left").alias("first_code")).select("first_code", F.explode("right").alias("second_code"))
+    return pairs.where("first_code < second_code").groupBy("first_code", "second_code").agg(F.count(F.lit(1)).alias("shared_buyers"))
 
 
 def products_bought_together(bought: DataFrame, partners: int = PARTNERS) -> DataFrame:
@@ -51,13 +91,18 @@ def products_bought_together(bought: DataFrame, partners: int = PARTNERS) -> Dat
         .where(F.col("rank") <= partners).select("product_code", "rank", "other_code", "shared_buyers")
 
 
+def _numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """The rows with their place in the given order, from 0, as ``name``."""
+    ensure_checkpoint_dir(ordered.sparkSession)
+    # Ids rise with the order; the checkpoint keeps a lost task from dealing them anew.
+    numbered = ordered.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    return dense_row_index(numbered, name, name)
+
+
 def _by_popularity(buyers: DataFrame, available: DataFrame) -> DataFrame:
     """``place, product_code``: available products from the most bought (place 0) on."""
-    ensure_checkpoint_dir(available.sparkSession)
     ordered = available.join(buyers, "product_code", "left").orderBy(F.col("buyers").desc_nulls_last(), "product_code")
-    # Ids rise with the order; the checkpoint keeps a lost task from dealing them anew.
-    numbered = ordered.select(F.monotonically_increasing_id().alias("place"), "product_code").checkpoint()
-    return dense_row_index(numbered, "place", "place")
+    return _numbered(ordered, "place")
 
 
 def recommend_products(bought: DataFrame, available: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -67,29 +112,46 @@ def recommend_products(bought: DataFrame, available: DataFrame, count: int = REC
     products bought it too, summed over those of which it is a frequent partner. Places that
     remain go to the most bought products. A user with n purchases can have bought n of these at
     most, so the first n + ``count`` are enough for anyone.
+
+    Each purchase is sent to its user once, with the partners of its product; candidates arise and are
+    ranked there.
     """
     buyers = bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("buyers"))
-    chances = products_bought_together(bought).join(buyers, "product_code") \
-        .select("product_code", "other_code", (F.col("shared_buyers") / F.col("buyers")).alias("chance"))
-    liked = bought.join(chances, "product_code").groupBy("user_uuid", F.col("other_code").alias("product_code")) \
-        .agg(F.sum("chance").alias("score")).join(available, "product_code", "left_semi")
-    places = bought.groupBy("user_uuid").agg(F.count(F.lit(1)).alias("n")) \
-        .select("user_uuid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") + count - 1)).alias("place"))
-    popular = places.join(_by_popularity(buyers, available), "place") \
-        .select("user_uuid", "product_code", (-F.col("place")).cast("double").alias("score"))
+    partners = products_bought_together(bought).join(available.withColumnRenamed("product_code", "other_code"), "other_code", "left_semi") \
+        .groupBy("product_code").agg(F.collect_list(F.struct("other_code", "shared_buyers")).alias("partner")) \
+        .join(buyers, "product_code").select("product_code", "buyers", F.col("partner.other_code"), F.col("partner.shared_buyers"))
+    sent = bought.select("user_uuid", "product_code").join(partners, "product_code", "left").repartition("user_uuid")
+
+    def candidate(product: Column | None = None, chance: Column | None = None, place: Column | None = None) -> Column:
+        return F.struct(*[(F.lit(None) if c is None else c).alias(name) for name, c in
+                          (("product_code", product), ("chance", chance), ("place", place))])
+
+    liked = F.transform(F.arrays_zip("other_code", "shared_buyers"), lambda p: candidate(p["other_code"], p["shared_buyers"] / F.col("buyers")))
+    # The n purchases of a user bring n + count places of popular products: the first brings 1 + count, each other one.
+    nth = F.row_number().over(Window.partitionBy("user_uuid").orderBy("product_code")).cast("long")
+    places = F.sequence(F.when(F.col("nth") == 1, F.lit(0).cast("long")).otherwise(F.col("nth") + count - 1), F.col("nth") + count - 1)
+    # What a user owns comes without chance and place.
+    offers = sent.withColumn("nth", nth).select("user_uuid", F.inline(F.concat(
+        F.coalesce(liked, F.array()), F.array(candidate(F.col("product_code"))), F.transform(places, lambda p: candidate(place=p)))))
+    largest = bought.groupBy("user_uuid").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n"))
+    popular = _by_popularity(buyers, available).join(F.broadcast(largest), F.col("place") < F.col("n") + count) \
+        .select("place", F.col("product_code").alias("popular_code"))
     best = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")
-    return liked.select("user_uuid", "product_code", "score").unionByName(popular) \
-        .groupBy("user_uuid", "product_code").agg(F.max("score").alias("score")) \
-        .join(bought, ["user_uuid", "product_code"], "left_anti") \
+    owned = F.bool_or(F.col("chance").isNull() & F.col("place").isNull())
+    return offers.join(F.broadcast(popular), "place", "left") \
+        .select("user_uuid", F.coalesce("product_code", "popular_code").alias("product_code"), "chance", "place") \
+        .where(F.col("product_code").isNotNull()).groupBy("user_uuid", "product_code") \
+        .agg(F.coalesce(F.sum("chance"), -F.min("place").cast("double")).alias("score"), owned.alias("owned")).where(~F.col("owned")) \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("user_uuid", "rank", "product_code")
 
 
-def recommendation_quality(bought: DataFrame, available: DataFrame, count: int = RECOMMENDATIONS, fold: int = 5) -> DataFrame:
+def recommendation_quality(bought: DataFrame, available: DataFrame, count: int = RECOMMENDATIONS, fold: int = FOLD,
+                           hide: Column | None = None) -> DataFrame:
     """How many hidden purchases are recommended, and how many random candidates would hit: ``hidden, found, by_chance``.
 
-    Every ``fold``-th purchase, by a hash, is hidden from learning.
+    Purchases that ``hide`` holds for are hidden from learning, by default those that :func:`is_hidden` names.
     """
-    hide = F.pmod(F.xxhash64("user_uuid", "product_code"), F.lit(fold)) == 0
+    hide = is_hidden(fold) if hide is None else hide
     known, hidden = bought.where(~hide), bought.where(hide).join(available, "product_code", "left_semi")
     found = recommend_products(known, available, count).join(hidden, ["user_uuid", "product_code"], "left_semi")
     taken = known.join(available, "product_code", "left_semi").groupBy("user_uuid").agg(F.count(F.lit(1)).alias("taken"))
