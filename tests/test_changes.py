@@ -8,8 +8,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillroll.plans import changes, flat_sales, jobs
+from tillroll.plans.cleaning import Cleaned
 from tillroll.plans.incremental import Delivery
 from tillroll.plans.warehouse import STAR_TABLES, Star
+from tillroll.sources.raw import RawSources
+from tillroll.sources.schemas import RAW_SCHEMAS
 
 
 def sorted_rows(df):
@@ -96,3 +99,35 @@ def test_only_undated_rows_change(spark, scratch):
     got = flat_sales.update_flat_sales(spark, rows([(2, 1.0, 1, None), (3, None, 1, None)]), scratch).collect()
     assert {(r.sale_month is None, r.order_rows, r.rewritten) for r in got} == {(False, 1, False), (True, 2, True)}
     assert flat_sales.read_flat_sales(spark, scratch).count() == 3
+
+
+def test_added_rows_are_merged_into_the_table_without_reading_it_anew(spark, scratch, monkeypatch):
+    uuid = "{:08x}-0000-0000-0000-000000000000".format
+
+    def orders(rows):
+        return spark.createDataFrame([{"row_label": n, "old_label": n, "date_uuid": key, "product_quantity": 1} for n, key in rows],
+                                     RAW_SCHEMAS["order_rows"])
+
+    def times(rows):
+        return spark.createDataFrame([{"row_label": n, "date_uuid": uuid(d), "year": "2020", "month": str(month), "day": "1", "timestamp": "10:00:00"}
+                                      for n, d, month in rows], RAW_SCHEMAS["order_times"])
+
+    # Made-up sales in six months; 7 has no sale time yet, 8 has no key.
+    empty = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in ("product_sheet", "store_responses")}
+    sources = RawSources(spark, None, {**empty, "order_rows": orders([(n, uuid(n)) for n in range(1, 8)] + [(8, None)]),
+                                       "order_times": times([(n, n, n) for n in range(1, 7)])})
+    # 7 is dated, 2 gets a second time and so loses its month, 4 gets a copy of its time, 9 is new, 10 is new and undated.
+    later = Delivery(added={"order_rows": orders([(9, uuid(1)), (10, uuid(10))]), "order_times": times([(7, 7, 6), (8, 2, 3), (9, 4, 4)])})
+    first, second = (flat_sales.flat_sales(Star.derive(Cleaned(raw), with_index=False)) for raw in (sources, later.applied_to(sources)))
+    flat_sales.update_flat_sales(spark, first, scratch)
+    before = {r.sale_month: r.folder for r in flat_sales.published_months(spark, scratch).collect()}
+    looked_up, derive = [], flat_sales.flat_sales
+    monkeypatch.setattr(flat_sales, "flat_sales", lambda star: looked_up.append(star.orders.count()) or derive(star))
+    result = {r.sale_month and r.sale_month.month: (r.order_rows, r.rewritten)
+              for r in flat_sales.add_to_flat_sales(spark, sources, later, scratch).collect()}
+    # Orders 1, 2, 4, 7, 9 and 10, but not 3, 5, 6 and 8.
+    assert looked_up == [6]
+    assert result == {1: (2, True), 3: (1, False), 4: (1, False), 5: (1, False), 6: (2, True), None: (3, True)}
+    assert sorted_rows(flat_sales.read_flat_sales(spark, scratch)) == sorted_rows(second)
+    after = {r.sale_month: r.folder for r in flat_sales.published_months(spark, scratch).collect()}
+    assert {m and m.month for m in after if after[m] == before.get(m)} == {3, 4, 5}
