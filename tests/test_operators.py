@@ -75,6 +75,22 @@ def test_stub_rows_and_backfill_idempotent(spark):
     assert keys.orphan_keys(fact, "k", filled, "k").count() == 0
 
 
+def test_dimension_with_stubs_is_computed_once(spark):
+    fact = spark.createDataFrame([(k,) for k in ("a", "b", "b", "", None, "A", "c", "c")], "named string")
+    dim = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, "c"), (5, "c"), (6, "d")], "v int, k string")
+    filled = keys.with_stubs(fact, "named", dim, "k")
+    # Repeated and null keys of the dimension stay as they are, and a null fact key gets no stub.
+    assert sorted(map(str, map(tuple, filled.collect()))) == sorted(map(str, [
+        (1, "a"), (2, None), (3, None), (4, "c"), (5, "c"), (6, "d"), (None, "b"), (None, ""), (None, "A")]))
+    assert filled.schema.names == dim.schema.names
+    for none in (fact.limit(0), fact.where("named IS NULL")):
+        assert keys.with_stubs(none, "named", dim, "k").count() == 6
+    assert keys.with_stubs(fact, "named", dim.limit(0), "k").count() == 5
+    counted = dim.groupBy("k").agg(F.max("v").alias("v"))
+    plan = keys.with_stubs(fact, "named", counted, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(") == 1
+
+
 def _union_find(edges):
     parent = {}
 

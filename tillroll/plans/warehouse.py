sale_timestamps: compute the dimension once when stubs are added

Symptom: A dimension with its stubs was computed twice, once for its rows and once more to find the order keys that it lacks.
Evidence: Over 0.10 GB, two stages each sorted and shuffled all 1.2 million sale times (82 MB each): 3.63 million rows read, 323 CPU seconds a GB, 211 MB shuffled. Over a tenth of the rows: 302 CPU seconds a GB, 21 MB.
Fix: The dimension meets the distinct order keys in a full join, which gives its rows and the stubs together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 375 s, shuffle 2.14 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.53 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2553 -> 1536 s, shuffle 12.80 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.21 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 579 -> 389 s, shuffle 2.16 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -23,7 +23,7 @@ from tillroll.functions import labels
 from tillroll.functions.text import bounded_text
 from tillroll.operators.keys import (ForeignKey, bad_primary_keys, foreign_key_violations, key_faults,
                                      rows_with_bad_key, rows_with_valid_key, rows_without_bad_key, stub_rows,
-                                     unique_rows_after_merging_copies)
+                                     unique_rows_after_merging_copies, with_stubs)
 from tillroll.operators.rows import union_by_name
 from tillroll.plans.cleaning import Cleaned
 from tillroll.sources import sinks
@@ -157,10 +157,7 @@ class Star:
             })
 
         def published(fk: ForeignKey) -> Callable[[], DataFrame]:
-            def make() -> DataFrame:
-                dim = star.lookup(fk.dimension)
-                return dim.unionByName(stub_rows(orders, fk.fact_column, dim, fk.dimension_key))
-            return make
+            return lambda: with_stubs(orders, fk.fact_column, star.lookup(fk.dimension), fk.dimension_key)
 
         star = cls(orders=orders, dims={fk.dimension: published(fk) for fk in FOREIGN_KEYS}, lookups=lookups)
         return star
