@@ -43,6 +43,45 @@ def test_changes_lead_from_one_star_to_the_next(spark, data_root):
     assert all(df.isEmpty() for df in changes.star_changes(new, new).values()) and len(STAR_TABLES) == 6
 
 
+def test_changes_after_a_delivery_come_from_touched_rows_alone(spark, scratch):
+    uuid = "{:08x}-0000-0000-0000-000000000000".format
+
+    def table(name, rows):
+        return spark.createDataFrame(rows, RAW_SCHEMAS[name])
+
+    def order(number, key, product="AA-1b", user=None):
+        return {"row_label": number, "old_label": 0, "date_uuid": key, "user_uuid": user, "card_number": key and "4" + key[:8],
+                "product_code": product, "product_quantity": 1}
+
+    def time(number, key, month):
+        return {"row_label": number, "date_uuid": key, "year": "2020", "month": str(month), "day": "1", "timestamp": "10:00:00"}
+
+    # Made-up sales. Two order rows have number 3; 6 has a sale time twice, 7 has two that differ.
+    sources = RawSources(spark, None, {name: table(name, []) for name in RAW_SCHEMAS} | {
+        "order_rows": table("order_rows", [order(n, uuid(n)) for n in range(1, 9)] + [order(3, uuid(30)), order(9, None, None), order(10, "", "")]),
+        "order_times": table("order_times", [time(n, uuid(n), n) for n in range(1, 7)] + [time(7, uuid(6), 6), time(8, uuid(7), 7), time(9, uuid(7), 8),
+                                                                                        time(10, None, 1), time(11, uuid(40), 1)]),
+        "product_sheet": table("product_sheet", [{"row_label": 0, "product_code": "AA-1b", "product_name": "a"}])})
+    later = Delivery(replaced={"product_sheet": table("product_sheet", [{"row_label": 0, "product_code": "AA-1b", "product_name": "b"},
+                                                                        {"row_label": 1, "product_code": "AA-2b"}])},
+                     added={"order_rows": table("order_rows", [order(20, uuid(1), "AA-3b", "u"), order(21, uuid(50)), order(2, uuid(2)), order(22, None)]),
+                            "order_times": table("order_times", [time(20, uuid(8), 8), time(21, uuid(2), 3), time(22, uuid(4), 4), time(23, None, 1)])})
+    old, new = (Star.derive(Cleaned(raw), with_index=False) for raw in (sources, later.applied_to(sources)))
+    kept = {}
+
+    def write(name, df):
+        df.write.parquet(f"{scratch}/{name}")
+        kept[name] = spark.read.parquet(f"{scratch}/{name}")
+        return kept[name]
+
+    found = changes.delivered_changes(old, new, sources, later, write)
+    for name, expected in changes.star_changes(old, new).items():
+        assert sorted_rows(found[name]) == sorted_rows(expected), name
+    # Sale times with a delivered key alone are compared, and order rows that are new or whose number isn't unique.
+    assert sorted(r.row_label for r in kept["touched_order_times"].collect()) == [1, 2, 4]
+    assert {r.level_0 for r in kept["touched_orders"].collect()} == {2, 3, 20, 21, 22}
+
+
 def made_up_star(spark, orders, dates, products):
     dims = {"dim_date_times": spark.createDataFrame(dates, "date_uuid string, year int, month int"),
             "dim_products": spark.createDataFrame(products, "product_code string, product_price double")}

publish_star_changes: compare only rows that a delivery may have changed

Symptom: Both stars were derived and compared in full, and each dimension of each star searched all order rows for missing keys.
Evidence: Over 0.12 GB with 1.2 million order rows it read 20.2 million rows, took 907 CPU seconds a GB, shuffled 1,094 MB and used 0.62 GB of disk. The stages that sorted all sale times, four in all, cost most.
Fix: The keys that the delivery brings are written first. One pass over the order rows finds which of them were named before, one pass over the sale times finds the records to compare, and order rows are compared by number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1738 -> 927 s, shuffle 10.50 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.93 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 304 MB; at 6 GB of input CPU 7020 -> 2832 s, shuffle 65.15 -> 17.28 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 17.41 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 1536 -> 909 s, shuffle 10.50 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.92 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 304 MB.

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import bad_primary_keys, with_stubs
+from tillroll.operators.rows import union_by_name
+from tillroll.plans.cleaning import Cleaned, clean_orders
+from tillroll.plans.incremental import SOURCE_OF, Delivery
 from tillroll.plans.sales import enrich, line_sales
-from tillroll.plans.warehouse import DIMENSION_KEYS, FACT, STAR_TABLES, Star
+from tillroll.plans.warehouse import DIMENSION_KEYS, FACT, FOREIGN_KEYS, STAR_TABLES, Star
+from tillroll.sources.raw import RawSources
 
 KEYS = {FACT: "level_0", **DIMENSION_KEYS}
 
@@ -44,6 +51,68 @@ def star_changes(old: Star, new: Star) -> dict[str, DataFrame]:
     return {name: table_changes(old.table(name), new.table(name), KEYS[name]) for name in STAR_TABLES}
 
 
+def order_keys(orders: DataFrame) -> DataFrame:
+    """The dimension keys that order rows name, each once: ``dimension, key_value``."""
+    keys = [F.struct(F.lit(fk.dimension).alias("dimension"), F.col(fk.fact_column).alias("key_value")) for fk in FOREIGN_KEYS]
+    return orders.select(F.inline(F.array(*keys))).where("key_value IS NOT NULL").distinct()
+
+
+def touched_keys(old: Star, new: Star, delivery: Delivery) -> DataFrame:
+    """Dimension keys whose row ``delivery`` may have changed, each once: ``dimension, key_value, ordered``.
+
+    ``ordered`` tells whether its order rows name the key. The row of a sale time depends on the records with its key
+    alone, so added records touch no other; if another source has changed, all keys of its dimension count.
+    """
+    parts = []
+    if "order_rows" in delivery.added:
+        parts.append(order_keys(clean_orders(delivery.added["order_rows"])).withColumn("ordered", F.lit(True)))
+    for name, key in DIMENSION_KEYS.items():
+        source = SOURCE_OF[name]
+        if source == "order_times" and source in delivery.added:
+            rows = [delivery.added[source]]
+        else:
+            rows = [star.lookup(name) for star in (old, new) if source in delivery.replaced or source in delivery.added]
+        parts += [df.select(F.lit(name).alias("dimension"), F.col(key).alias("key_value"), F.lit(False).alias("ordered")) for df in rows]
+    return union_by_name(*parts).groupBy("dimension", "key_value").agg(F.max("ordered").alias("ordered"))
+
+
+def delivered_changes(old: Star, new: Star, sources: RawSources, delivery: Delivery,
+                      write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """What :func:`star_changes` finds between the stars before and after ``delivery``, from rows that it may have changed.
+
+    ``old`` is the star over ``sources``. ``write`` keeps a table under a name and returns its written rows; it gets
+    what several comparisons need, so that large tables are searched once.
+    """
+    if "order_rows" in delivery.replaced:
+        return star_changes(old, new)
+    touched = write("touched_keys", touched_keys(old, new, delivery))
+    before = write("touched_order_keys", order_keys(old.orders).join(touched, ["dimension", "key_value"], "left_semi"))
+    after = before.unionByName(touched.where("ordered").drop("ordered"))
+
+    def keys_of(name: str) -> DataFrame:
+        return touched.where(F.col("dimension") == name).select(F.col("key_value").alias(DIMENSION_KEYS[name]))
+
+    stars = dict.fromkeys(DIMENSION_KEYS, (old, new))
+    if "order_times" in delivery.added:
+        times = write("touched_order_times", sources.order_times.join(keys_of("dim_date_times"), "date_uuid", "left_semi"))
+        narrowed = RawSources(sources.spark, sources.folder, {**sources.overrides, "order_times": times})
+        stars["dim_date_times"] = tuple(Star.derive(Cleaned(raw), with_index=False) for raw in (narrowed, delivery.applied_to(narrowed)))
+
+    def dimension_changes(name: str, key: str) -> DataFrame:
+        sides = [with_stubs(named.where(F.col("dimension") == name), "key_value", star.lookup(name).join(keys_of(name), key, "left_semi"), key)
+                 for star, named in zip(stars[name], (before, after))]
+        return table_changes(*sides, key)
+
+    # Order rows whose number isn't unique are compared as well.
+    number = KEYS[FACT]
+    numbers = [bad_primary_keys(old.orders.select(number), number).select(number)]
+    if "order_rows" in delivery.added:
+        numbers.append(clean_orders(delivery.added["order_rows"]).select(number))
+    compared = write("touched_orders", union_by_name(*numbers)).withColumnRenamed(number, "compared")
+    orders = [star.orders.join(compared, F.col(number).eqNullSafe(F.col("compared")), "left_semi") for star in (old, new)]
+    return {FACT: table_changes(*orders, number)} | {name: dimension_changes(name, key) for name, key in DIMENSION_KEYS.items()}
+
+
 # ---------------------------------------------------------------- sales
 
 def _amounts(star: Star, name: str) -> DataFrame:

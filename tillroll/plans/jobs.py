@@ -290,8 +290,10 @@ def _star_after(spark: SparkSession, source_dir: str, delivery: Delivery) -> Sta
 
 def publish_star_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes what the later deliveries change in each table as ``changes_<table>``; returns the changed keys."""
-    parts = []
-    for name, df in changes.star_changes(_star(spark, source_dir), _star_after(spark, source_dir, later_delivery(spark, source_dir))).items():
+    delivery, parts = later_delivery(spark, source_dir), []
+    found = changes.delivered_changes(_star(spark, source_dir), _star_after(spark, source_dir, delivery), RawSources(spark, source_dir),
+                                      delivery, lambda name, df: _written(spark, source_dir, name, df))
+    for name, df in found.items():
         written = _written(spark, source_dir, f"changes_{name}", df)
         parts.append(written.select(F.lit(name).alias("table_name"), F.col(changes.KEYS[name]).cast("string").alias("key_value"),
                                     "change", "changed_columns"))
